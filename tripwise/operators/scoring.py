@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import clip_rating, dot, round6
@@ -77,10 +77,20 @@ def top_k(df: DataFrame, keys, order, k: int, rank_col: str = "rank") -> DataFra
             .where(F.col(rank_col) <= k))
 
 
-def _block_counts(df: DataFrame, key: str, size: int, name: str) -> DataFrame:
-    return (df.groupBy("region_id").agg(F.count(F.lit(1)).alias("_n"))
-            .select("region_id", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(size)))
-                    .cast("int").alias(name)))
+def _block_counts(df: DataFrame, size: int) -> Column:
+    """Blocks per region as a literal map expression.
+
+    The summary has one row per region, so collecting it is bounded; as a
+    literal it also keeps both sides of the block join free of shared
+    lineage.
+    """
+    rows = df.groupBy("region_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    pairs = []
+    for r in rows:
+        pairs += [F.lit(r["region_id"]), F.lit(max(1, math.ceil(r["n"] / size)))]
+    if not pairs:
+        return F.lit(1)
+    return F.coalesce(F.create_map(*pairs)[F.col("region_id")], F.lit(1))
 
 
 def _score_block(k: int):
@@ -154,20 +164,20 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
          .join(users.select("region_id", "userID", "bias", "factors"), ["region_id", "userID"], "left"))
     i = (catalog.select("region_id", "itemID").distinct().join(scale, "region_id")
          .join(items.select("region_id", "itemID", "bias", "factors"), ["region_id", "itemID"], "left"))
-    # Block counts per region: one row per region, so broadcasting is bounded.
-    nub = _block_counts(u, "userID", user_block, "_nub")
-    nib = _block_counts(i, "itemID", item_block, "_nib")
-    u = (u.join(F.broadcast(nub), "region_id").join(F.broadcast(nib), "region_id")
-         .withColumn("_ub", F.pmod(F.xxhash64("userID"), F.col("_nub")).cast("int"))
-         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_nib") - 1)))
+    nub = _block_counts(u, user_block)
+    nib = _block_counts(i, item_block)
+    u = (u.withColumn("_ub", F.pmod(F.xxhash64("userID"), nub).cast("int"))
+         .withColumn("_ib", F.explode(F.sequence(F.lit(0), nib - 1)))
          .select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen"))
-    i = (i.join(F.broadcast(nub), "region_id").join(F.broadcast(nib), "region_id")
-         .withColumn("_ib", F.pmod(F.xxhash64("itemID"), F.col("_nib")).cast("int"))
-         .withColumn("_ub", F.explode(F.sequence(F.lit(0), F.col("_nub") - 1)))
-         .select("region_id", "_ub", "_ib", "itemID", "bias", "factors", "mu",
+    i = (i.withColumn("_ib", F.pmod(F.xxhash64("itemID"), nib).cast("int"))
+         .withColumn("_ub", F.explode(F.sequence(F.lit(0), nub - 1)))
+         # Both sides descend from the same ratings scan; fresh key names keep
+         # the cogroup keys of the two sides apart.
+         .select(F.col("region_id").alias("_region"), F.col("_ub").alias("_ub_i"),
+                 F.col("_ib").alias("_ib_i"), "itemID", "bias", "factors", "mu",
                  "rating_min", "rating_max"))
     local = (u.groupBy("region_id", "_ub", "_ib")
-             .cogroup(i.groupBy("region_id", "_ub", "_ib"))
+             .cogroup(i.groupBy("_region", "_ub_i", "_ib_i"))
              .applyInPandas(_score_block(k),
                             "region_id string, userID string, itemID string, score double"))
     ranked = top_k(local, ["region_id", "userID"],
