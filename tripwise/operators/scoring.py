@@ -99,11 +99,11 @@ def _score_block(k: int):
         if users.empty or items.empty:
             return pd.DataFrame({c: pd.Series(dtype="object" if c != "score" else "float64")
                                  for c in cols})
-        items = items.sort_values("itemID", kind="stable").reset_index(drop=True)
-        item_ids = items["itemID"].to_numpy(dtype=object)
-        mu = float(items["mu"].iloc[0])
-        lo = float(items["rating_min"].iloc[0])
-        hi = float(items["rating_max"].iloc[0])
+        items = items.sort_values("_item", kind="stable").reset_index(drop=True)
+        item_ids = items["_item"].to_numpy(dtype=object)
+        mu = float(items["_mu"].iloc[0])
+        lo = float(items["_lo"].iloc[0])
+        hi = float(items["_hi"].iloc[0])
 
         def matrix(series: pd.Series) -> np.ndarray:
             dims = [len(v) for v in series if v is not None]
@@ -115,12 +115,12 @@ def _score_block(k: int):
             return out
 
         p = matrix(users["factors"])
-        q = matrix(items["factors"])
+        q = matrix(items["_item_factors"])
         d = max(p.shape[1], q.shape[1])
         p = np.pad(p, ((0, 0), (0, d - p.shape[1])))
         q = np.pad(q, ((0, 0), (0, d - q.shape[1])))
         bu = users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
-        bi = items["bias"].fillna(0.0).to_numpy(dtype=np.float64)
+        bi = items["_item_bias"].fillna(0.0).to_numpy(dtype=np.float64)
         est = mu + bu[:, None] + bi[None, :] + p @ q.T
         est = np.clip(est, lo, hi)
         key = np.round(est, 6)
@@ -171,11 +171,13 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
          .select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen"))
     i = (i.withColumn("_ib", F.pmod(F.xxhash64("itemID"), nib).cast("int"))
          .withColumn("_ub", F.explode(F.sequence(F.lit(0), nub - 1)))
-         # Both sides descend from the same ratings scan; fresh key names keep
-         # the cogroup keys of the two sides apart.
+         # Both sides may descend from the same scans (ratings, model terms);
+         # fresh names keep the columns of the two cogroup sides apart.
          .select(F.col("region_id").alias("_region"), F.col("_ub").alias("_ub_i"),
-                 F.col("_ib").alias("_ib_i"), "itemID", "bias", "factors", "mu",
-                 "rating_min", "rating_max"))
+                 F.col("_ib").alias("_ib_i"), F.col("itemID").alias("_item"),
+                 F.col("bias").alias("_item_bias"), F.col("factors").alias("_item_factors"),
+                 F.col("mu").alias("_mu"), F.col("rating_min").alias("_lo"),
+                 F.col("rating_max").alias("_hi")))
     local = (u.groupBy("region_id", "_ub", "_ib")
              .cogroup(i.groupBy("_region", "_ub_i", "_ib_i"))
              .applyInPandas(_score_block(k),

@@ -29,6 +29,17 @@ def read_partitioned(spark: SparkSession, path: str, regions=None, fmt: str = "p
     return df
 
 
+def stored_regions(spark: SparkSession, path: str) -> set[str]:
+    """Regions a stored table holds; empty when the table does not exist yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return set()
+    return {r[0] for r in df.select("region_id").distinct().collect()}
+
+
 def write_ratings(ratings: DataFrame, path: str) -> None:
     write_partitioned(conform(ratings, RATINGS_SCHEMA), path)
 
