@@ -113,7 +113,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Also stores the per-region report (recall at 5, relevant share, errors)
     beside the lists.
     """
-    out_dir = out_dir or job_dir(spark, "evaluate_holdout")
+    out_dir = out_dir or job_dir(spark, "evaluate_holdout", data_dir)
     ratings = inputs.ratings(spark, data_dir)
     model, users, items = inputs.model(spark, data_dir)
     predictions = evaluate_predictions(ratings, model, users, items)

@@ -103,7 +103,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Only the processed regions' partitions of the stored table are replaced.
     Returns the stored table as read back.
     """
-    out_dir = out_dir or f"{job_dir(spark, 'prepare_ratings')}/ratings"
+    out_dir = out_dir or f"{job_dir(spark, 'prepare_ratings', data_dir)}/ratings"
     visits = read_visits(spark, data_dir)
     if regions:
         visits = visits.where(F.col("region_id").isin(list(regions)))
@@ -114,7 +114,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def ratings_csv_round_trip(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Export ratings as headed UTF-8 CSV per region and read them back by name."""
-    out_dir = out_dir or f"{job_dir(spark, 'ratings_csv_round_trip')}/ratings_csv"
+    out_dir = out_dir or f"{job_dir(spark, 'ratings_csv_round_trip', data_dir)}/ratings_csv"
     store.write_ratings_csv(inputs.ratings(spark, data_dir), out_dir)
     return store.read_ratings_csv(spark, out_dir)
 
@@ -128,7 +128,7 @@ def refresh_region_ratings(spark: SparkSession, data_dir: str, region: str = "G"
     (the state before the log was re-delivered); then ``region`` alone is
     prepared again from every visit and its partition replaced.
     """
-    out_dir = out_dir or f"{job_dir(spark, 'refresh_region_ratings')}/ratings"
+    out_dir = out_dir or f"{job_dir(spark, 'refresh_region_ratings', data_dir)}/ratings"
     visits = read_visits(spark, data_dir, None)
     stale = visits.where(F.col("VISIT_START_YMD") < F.lit(stale_before).cast("date"))
     store.write_ratings(prep.prepare_ratings(stale), out_dir)
@@ -170,7 +170,7 @@ def ingest_visits(visits: DataFrame, valid_dir: str, quarantine_dir: str) -> Dat
 
 def ingest_visit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the visit log with its declared schema and split off a quarantine."""
-    out_dir = out_dir or job_dir(spark, "ingest_visit_log")
+    out_dir = out_dir or job_dir(spark, "ingest_visit_log", data_dir)
     visits = conform(read_table(spark, data_dir, "visit_area_info"), VISIT_SCHEMA)
     tagged = ingest_visits(visits, f"{out_dir}/visits", f"{out_dir}/quarantine")
     return tagged

@@ -90,7 +90,7 @@ def recommend_all(ratings: DataFrame, model: DataFrame, users: DataFrame, items:
 
 def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recommendations for every traveller, stored partitioned by region."""
-    out_dir = out_dir or f"{job_dir(spark, 'recommend_all_users')}/recommendations"
+    out_dir = out_dir or f"{job_dir(spark, 'recommend_all_users', data_dir)}/recommendations"
     model, users, items = inputs.model(spark, data_dir)
     recs = recommend_all(inputs.ratings(spark, data_dir), model, users, items)
     store.write_partitioned(recs, out_dir)
@@ -138,7 +138,7 @@ def answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the whole request table; the answers are stored keyed by request_id."""
-    out_dir = out_dir or f"{job_dir(spark, 'answer_requests')}/answers"
+    out_dir = out_dir or f"{job_dir(spark, 'answer_requests', data_dir)}/answers"
     answers(spark, data_dir).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -144,7 +144,7 @@ def train_regions(spark: SparkSession, ratings: DataFrame, out_dir: str, grid=TR
 
 def train_region_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare, store, tune, fit and store the model of every region."""
-    out_dir = out_dir or job_dir(spark, "train_region_models")
+    out_dir = out_dir or job_dir(spark, "train_region_models", data_dir)
     summary = train_regions(spark, inputs.ratings(spark, data_dir), out_dir)
     return summary.checkpoint(eager=True)
 
@@ -157,7 +157,7 @@ def retrain_one_region(spark: SparkSession, data_dir: str, region: str = "F",
     model for some region it is trained first.  Only ``region``'s ratings
     and model partitions are replaced.
     """
-    out_dir = out_dir or job_dir(spark, "train_region_models")
+    out_dir = out_dir or job_dir(spark, "train_region_models", data_dir)
     ratings = inputs.ratings(spark, data_dir)
     if not store.stored_regions(spark, f"{out_dir}/model/model"):
         train_regions(spark, ratings, out_dir)
@@ -168,7 +168,7 @@ def retrain_one_region(spark: SparkSession, data_dir: str, region: str = "F",
 def train_and_recommend_all(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             settings: FactorSettings = NOTEBOOK_SETTINGS) -> DataFrame:
     """Fit every region's model from the raw log and recommend for every traveller."""
-    out_dir = out_dir or job_dir(spark, "train_and_recommend_all")
+    out_dir = out_dir or job_dir(spark, "train_and_recommend_all", data_dir)
     ratings = inputs.ratings(spark, data_dir)
     glob, terms = fit_model(holdout_split(ratings).where(~F.col("holdout")), settings)
     model, users, items = model_tables(glob, terms, settings)

@@ -63,9 +63,17 @@ def output_root(spark: SparkSession) -> str:
     return (configured or f"{_warehouse(spark)}/tripwise").rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Fixed per-job folder; reruns of a job replace what it wrote before."""
-    return f"{output_root(spark)}/{job}"
+def source_key(data_dir: str) -> str:
+    """Short stable key of an input folder, so outputs of different inputs stay apart."""
+    import hashlib
+
+    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """Fixed per-job (and per-input) folder; reruns replace what they wrote before."""
+    base = f"{output_root(spark)}/{job}"
+    return f"{base}/{source_key(data_dir)}" if data_dir else base
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
