@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.sources.tables import RATINGS_SCHEMA, conform
 
@@ -54,8 +55,12 @@ def read_ratings(spark: SparkSession, path: str, regions=None) -> DataFrame:
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
                "emptyValue": '""', "nullValue": "", "quoteAll": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# On reading, Spark maps every value equal to nullValue to null, a quoted ""
+# included.  A quoted empty string is therefore read as a marker first and
+# turned back into "" afterwards.
+EMPTY_MARK = "\u0000"
 CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-                    "multiLine": "true", "emptyValue": "", "nullValue": "",
+                    "multiLine": "true", "emptyValue": EMPTY_MARK, "nullValue": "",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "mode": "FAILFAST"}
 
@@ -83,7 +88,13 @@ def read_ratings_csv(spark: SparkSession, path: str, regions=None) -> DataFrame:
     missing = [c for c in fields if c not in raw.columns]
     if missing:
         raise ValueError(f"missing columns: {missing}")
-    return raw.select([F.col(c).cast(t).alias(c) for c, t in fields.items()])
+    def restore(c, t):
+        col = F.col(c)
+        if isinstance(t, T.StringType):
+            col = F.when(col == F.lit(EMPTY_MARK), F.lit("")).otherwise(col)
+        return col.cast(t).alias(c)
+
+    return raw.select([restore(c, t) for c, t in fields.items()])
 
 
 def write_model(model: DataFrame, users: DataFrame, items: DataFrame, path: str) -> None:
