@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import clip_rating, dot, round6
+from tripwise.session import ensure_checkpoint_dir
 
 USER_BLOCK = 1024   # users per scoring block
 ITEM_BLOCK = 4096   # places per scoring block
@@ -159,11 +160,15 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
     decimals descending, then itemID ascending.  Output: region_id, userID,
     rank, itemID, score.
     """
+    ensure_checkpoint_dir(targets.sparkSession)
     scale = F.broadcast(model_scale(model))
     u = (targets.join(scale.select("region_id"), "region_id")
          .join(users.select("region_id", "userID", "bias", "factors"), ["region_id", "userID"], "left"))
     i = (catalog.select("region_id", "itemID").distinct().join(scale, "region_id")
          .join(items.select("region_id", "itemID", "bias", "factors"), ["region_id", "itemID"], "left"))
+    # Both sides are reused (block sizing, then scoring): checkpoint them once.
+    u = u.checkpoint(eager=True)
+    i = i.checkpoint(eager=True)
     nub = _block_counts(u, user_block)
     nib = _block_counts(i, item_block)
     u = (u.withColumn("_ub", F.pmod(F.xxhash64("userID"), nub).cast("int"))

@@ -1,18 +1,44 @@
-"""Shared inputs of the jobs: the prepared ratings, splits and model tables."""
+"""Shared inputs of the jobs: the prepared ratings, splits and model tables.
+
+The ratings table is derived from the visit log once and stored in the
+job output folder, keyed by the log file's path, size and modification
+time.  Jobs over the same log read the stored table (a Parquet scan with
+partition pruning) instead of preparing the log again; a changed log gets
+a new table.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators.prepare import prepare_ratings
 from tripwise.operators.splits import holdout_split
-from tripwise.sources.tables import read_model, read_requests, read_visits
+from tripwise.session import job_dir
+from tripwise.sources import store
+from tripwise.sources.tables import read_model, read_requests, read_visits, table_path
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Short hash of a file's (or folder's) path, length and modification time."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    length = fs.getContentSummary(hpath).getLength()
+    text = f"{path}|{length}|{status.getModificationTime()}"
+    return hashlib.md5(text.encode("utf-8")).hexdigest()[:16]
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared ratings of every region (one row per kept visit)."""
-    return prepare_ratings(read_visits(spark, data_dir))
+    source = table_path(data_dir, "visit_area_info")
+    target = f"{job_dir(spark, 'ratings', data_dir)}/{file_signature(spark, source)}"
+    if not store.stored_regions(spark, target):
+        store.write_ratings(prepare_ratings(read_visits(spark, data_dir)), target)
+    return store.read_ratings(spark, target)
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
