@@ -137,3 +137,28 @@ def test_string_functions(spark):
                                    ("",), (None,), ("서울특별시 중구",)], "a string")
     assert [r[0] for r in addrs.select(province("a")).collect()] == \
         ["서울", "경기", "인천", None, None, None, "서울특별시"]
+
+
+def test_unseen_pairs_small_blocks_equal_brute_force(spark):
+    import itertools
+    import random
+
+    from tripwise.operators.catalog import unseen_pairs
+
+    rnd = random.Random(5)
+    rows = []
+    for region in ("E", "F"):
+        for k in range(300):
+            rows.append((len(rows), region, f"u{rnd.randrange(40)}", f"p{rnd.randrange(25)}",
+                         rnd.choice([None, 3.0, 4.0]), None))
+    rows.append((len(rows), "E", None, "p99", 4.0, None))  # a place only a null user saw
+    ratings = spark.createDataFrame(rows, "row_id long, region_id string, userID string, "
+                                          "itemID string, rating double, SIDO string")
+    got = {tuple(r) for r in unseen_pairs(ratings, user_block=3, item_block=4).collect()}
+    want = set()
+    for region in ("E", "F"):
+        users = {r[2] for r in rows if r[1] == region and r[2] is not None}
+        items = {r[3] for r in rows if r[1] == region}
+        seen = {(r[2], r[3]) for r in rows if r[1] == region}
+        want |= {(region, u, i) for u, i in itertools.product(users, items) if (u, i) not in seen}
+    assert got == want

@@ -94,15 +94,24 @@ def user_seen_lists(ratings: DataFrame) -> DataFrame:
             .agg(F.collect_list("itemID").alias("seen")))
 
 
-def unseen_pairs(ratings: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+def unseen_pairs(ratings: DataFrame, catalog: DataFrame | None = None,
+                 user_block: int | None = None, item_block: int | None = None) -> DataFrame:
     """Every (traveller, place) of a region the traveller has not visited.
 
-    Each user row carries its own visited list, so the anti-join is a filter
-    on rows produced next to it; the pairs are never shuffled.  The catalogue
-    is joined per region; adaptive execution broadcasts it when small.
+    Users and places meet block by block (see ``assign_blocks``), so no
+    task holds more than one user block and one place block, however large
+    a region is.  Each user row carries its own visited list, so the
+    anti-join is a filter on the rows produced; the pairs are never shuffled.
     """
+    from tripwise.operators.scoring import ITEM_BLOCK, USER_BLOCK, assign_blocks
+
     catalog = catalog if catalog is not None else ratings.select("region_id", "itemID").distinct()
-    seen = user_seen_lists(ratings)
-    return (seen.join(catalog.select("region_id", "itemID"), "region_id")
-            .where(~F.array_contains(F.col("seen"), F.col("itemID")))
+    users, items = assign_blocks(user_seen_lists(ratings), catalog.select("region_id", "itemID"),
+                                 "userID", "itemID", user_block or USER_BLOCK,
+                                 item_block or ITEM_BLOCK)
+    items = items.select(F.col("region_id").alias("_r"), F.col("_ub").alias("_ub_i"),
+                         F.col("_ib").alias("_ib_i"), "itemID")
+    joined = users.join(items, (users["region_id"] == items["_r"]) & (users["_ub"] == items["_ub_i"])
+                        & (users["_ib"] == items["_ib_i"]))
+    return (joined.where(~F.array_contains(F.col("seen"), F.col("itemID")))
             .select("region_id", "userID", "itemID"))

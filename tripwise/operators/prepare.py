@@ -57,7 +57,11 @@ def modal_name_per_address(supported: DataFrame) -> DataFrame:
     tie-break is deterministic.  Columns: region_id, LOTNO_ADDR, itemID,
     name_rows, address_rows, n_names.
     """
-    counts = address_name_counts(supported)
+    return modal_from_counts(address_name_counts(supported))
+
+
+def modal_from_counts(counts: DataFrame) -> DataFrame:
+    """Modal name per address from rows per (region, address, name)."""
     return (counts.groupBy("region_id", "LOTNO_ADDR").agg(
         F.min_by(F.struct(F.col("VISIT_AREA_NM").alias("itemID"),
                           F.col("name_rows")),
@@ -92,10 +96,26 @@ def to_ratings(canonical: DataFrame) -> DataFrame:
         province("LOTNO_ADDR").alias("SIDO"))
 
 
-def prepare_ratings(visits: DataFrame) -> DataFrame:
-    """Visit log to ratings: type filter, support, reconciliation, projection."""
-    supported = filter_min_support(filter_visit_types(visits))
-    return to_ratings(canonicalize_names(supported))
+def prepare_ratings(visits: DataFrame, min_rows: int = 2) -> DataFrame:
+    """Visit log to ratings: type filter, support, reconciliation, projection.
+
+    Name support and modal names both come from one small table of rows per
+    (region, address, name), so the log is aggregated once; the visit rows
+    are then joined to the (small) support and modal-name tables.
+    """
+    typed = filter_visit_types(visits)
+    counts = (typed.where(F.col("VISIT_AREA_NM").isNotNull())
+              .groupBy("region_id", "LOTNO_ADDR", "VISIT_AREA_NM")
+              .agg(F.count(F.lit(1)).alias("name_rows")))
+    support = (counts.groupBy("region_id", "VISIT_AREA_NM")
+               .agg(F.sum("name_rows").alias("name_rows"))
+               .where(F.col("name_rows") >= min_rows))
+    supported_counts = (counts.where(F.col("LOTNO_ADDR").isNotNull())
+                        .join(support.select("region_id", "VISIT_AREA_NM"),
+                              ["region_id", "VISIT_AREA_NM"], "left_semi"))
+    modal = modal_from_counts(supported_counts)
+    supported = typed.join(support, ["region_id", "VISIT_AREA_NM"], "inner")
+    return to_ratings(canonicalize_names(supported, modal))
 
 
 def shared_address_names(supported: DataFrame) -> DataFrame:

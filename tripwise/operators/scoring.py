@@ -94,6 +94,30 @@ def _block_counts(df: DataFrame, size: int) -> Column:
     return F.coalesce(F.create_map(*pairs)[F.col("region_id")], F.lit(1))
 
 
+def assign_blocks(users: DataFrame, items: DataFrame, user_key: str, item_key: str,
+                  user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK):
+    """Tag both sides with a (user block, place block) pair per region.
+
+    Users are hashed into ceil(users / user_block) blocks of their region and
+    places into ceil(places / item_block); each user row is repeated for
+    every place block of its region and each place row for every user block,
+    so joining on (region_id, _ub, _ib) pairs every user with every place of
+    its region while no key holds more than one block of each.  Both inputs
+    are checkpointed first: they are read to size the blocks and again to
+    build them.
+    """
+    ensure_checkpoint_dir(users.sparkSession)
+    users = users.checkpoint(eager=True)
+    items = items.checkpoint(eager=True)
+    nub = _block_counts(users, user_block)
+    nib = _block_counts(items, item_block)
+    users = (users.withColumn("_ub", F.pmod(F.xxhash64(user_key), nub).cast("int"))
+             .withColumn("_ib", F.explode(F.sequence(F.lit(0), nib - 1))))
+    items = (items.withColumn("_ib", F.pmod(F.xxhash64(item_key), nib).cast("int"))
+             .withColumn("_ub", F.explode(F.sequence(F.lit(0), nub - 1))))
+    return users, items
+
+
 def _score_block(k: int):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         cols = ["region_id", "userID", "itemID", "score"]
@@ -166,23 +190,15 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
          .join(users.select("region_id", "userID", "bias", "factors"), ["region_id", "userID"], "left"))
     i = (catalog.select("region_id", "itemID").distinct().join(scale, "region_id")
          .join(items.select("region_id", "itemID", "bias", "factors"), ["region_id", "itemID"], "left"))
-    # Both sides are reused (block sizing, then scoring): checkpoint them once.
-    u = u.checkpoint(eager=True)
-    i = i.checkpoint(eager=True)
-    nub = _block_counts(u, user_block)
-    nib = _block_counts(i, item_block)
-    u = (u.withColumn("_ub", F.pmod(F.xxhash64("userID"), nub).cast("int"))
-         .withColumn("_ib", F.explode(F.sequence(F.lit(0), nib - 1)))
-         .select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen"))
-    i = (i.withColumn("_ib", F.pmod(F.xxhash64("itemID"), nib).cast("int"))
-         .withColumn("_ub", F.explode(F.sequence(F.lit(0), nub - 1)))
-         # Both sides may descend from the same scans (ratings, model terms);
-         # fresh names keep the columns of the two cogroup sides apart.
-         .select(F.col("region_id").alias("_region"), F.col("_ub").alias("_ub_i"),
+    u, i = assign_blocks(u, i, "userID", "itemID", user_block, item_block)
+    u = u.select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen")
+    # Both sides may descend from the same scans (ratings, model terms);
+    # fresh names keep the columns of the two cogroup sides apart.
+    i = i.select(F.col("region_id").alias("_region"), F.col("_ub").alias("_ub_i"),
                  F.col("_ib").alias("_ib_i"), F.col("itemID").alias("_item"),
                  F.col("bias").alias("_item_bias"), F.col("factors").alias("_item_factors"),
                  F.col("mu").alias("_mu"), F.col("rating_min").alias("_lo"),
-                 F.col("rating_max").alias("_hi")))
+                 F.col("rating_max").alias("_hi"))
     local = (u.groupBy("region_id", "_ub", "_ib")
              .cogroup(i.groupBy("_region", "_ub_i", "_ib_i"))
              .applyInPandas(_score_block(k),
