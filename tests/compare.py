@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -29,6 +30,11 @@ def _norm(v, digits):
         return round(float(v), digits)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date, np.datetime64)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (list, tuple, np.ndarray)):

@@ -174,3 +174,15 @@ def ingest_visit_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     visits = conform(read_table(spark, data_dir, "visit_area_info"), VISIT_SCHEMA)
     tagged = ingest_visits(visits, f"{out_dir}/visits", f"{out_dir}/quarantine")
     return tagged
+
+
+def ingest_problem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per region and ingest outcome ('valid' or the first problem found).
+
+    A monitoring view of the quarantine: how much of each region's log is
+    usable, and why the rest is not.
+    """
+    visits = conform(read_table(spark, data_dir, "visit_area_info"), VISIT_SCHEMA)
+    outcome = F.coalesce(visit_problem(), F.lit("valid"))
+    return (visits.groupBy("region_id", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))

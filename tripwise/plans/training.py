@@ -178,3 +178,58 @@ def train_and_recommend_all(spark: SparkSession, data_dir: str, out_dir: str | N
     store.write_partitioned(recs, f"{out_dir}/recommendations")
     return store.read_partitioned(spark, f"{out_dir}/recommendations").select(
         "region_id", "userID", "rank", "itemID", "SIDO", "score")
+
+
+def regional_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          grid=NOTEBOOK_GRID, settings: FactorSettings = NOTEBOOK_SETTINGS,
+                          cv_folds: int = 10, tune_folds: int = 5) -> DataFrame:
+    """The notebook's whole run for every region, as one report row per region.
+
+    Prepares and stores the ratings; tunes over ``grid`` by ``tune_folds``-fold
+    cross-validation; fits ``settings`` on the training split and stores the
+    model; cross-validates ``settings`` over ``cv_folds`` folds; evaluates the
+    holdout (lists stored per region) and stores recommendations for every
+    traveller.  Columns: region_id, the best grid setting and its mean RMSE,
+    the fixed settings' fold RMSE/MAE (mean and population standard
+    deviation), holdout RMSE/MAE, relevant share, recall at 5, listed and
+    recommended travellers.
+    """
+    from tripwise.operators import evaluation as ev
+    from tripwise.operators.catalog import last_province_per_item
+    from tripwise.plans.evaluation import evaluation_report
+
+    out_dir = out_dir or job_dir(spark, "regional_model_report", data_dir)
+    ratings = inputs.ratings(spark, data_dir)
+    store.write_ratings(ratings, f"{out_dir}/ratings")
+    ratings = store.read_ratings(spark, f"{out_dir}/ratings")
+    rated = rated_rows(ratings)
+    tuned = (_grid(spark, rated, grid, tune_folds).where("best")
+             .select("region_id", F.col("n_factors").alias("best_n_factors"),
+                     F.col("n_epochs").alias("best_n_epochs"), F.col("lr_all").alias("best_lr_all"),
+                     F.col("reg_all").alias("best_reg_all"), F.col("reg_bu").alias("best_reg_bu"),
+                     F.col("reg_bi").alias("best_reg_bi"), F.col("mean_rmse").alias("best_cv_rmse"))
+             .checkpoint(eager=True))
+    split = holdout_split(ratings)
+    glob, terms = fit_model(split.where(~F.col("holdout")), settings)
+    model, users, items = model_tables(glob, terms, settings)
+    store.write_model(model, users, items, f"{out_dir}/model")
+    model, users, items = store.read_model(spark, f"{out_dir}/model")
+    folded = assign_folds(rated, ks=(cv_folds,))
+    cv = (cross_validate_settings(folded, [settings], f"fold_{cv_folds}", cv_folds)
+          .groupBy("region_id").agg(F.avg("rmse").alias("cv_rmse"), F.stddev_pop("rmse").alias("cv_rmse_std"),
+                                    F.avg("mae").alias("cv_mae"), F.stddev_pop("mae").alias("cv_mae_std"))
+          .checkpoint(eager=True))
+    predictions = scoring.predict_ratings(split.where(F.col("holdout")), model, users, items)
+    labels = ev.holdout_labels(predictions, last_province_per_item(ratings))
+    lists = scoring.ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
+    store.write_partitioned(lists, f"{out_dir}/holdout_lists")
+    lists = store.read_partitioned(spark, f"{out_dir}/holdout_lists")
+    report = evaluation_report(labels, predictions, lists).checkpoint(eager=True)
+    store.write_partitioned(recommend_all(ratings, model, users, items), f"{out_dir}/recommendations")
+    recommended = (store.read_partitioned(spark, f"{out_dir}/recommendations")
+                   .groupBy("region_id").agg(F.count_distinct("userID").alias("recommended_users")))
+    return (tuned.join(cv, "region_id", "full")
+            .join(report.select("region_id", F.col("rmse").alias("holdout_rmse"),
+                                F.col("mae").alias("holdout_mae"), "share", "recall", "listed_users"),
+                  "region_id", "full")
+            .join(recommended, "region_id", "left"))
