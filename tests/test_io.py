@@ -41,3 +41,29 @@ def test_partition_overwrite_replaces_only_written_regions(spark):
     assert rows == [(1, "E", "a", "x", 1.0, None), (3, "F", "c", "z", 3.0, None)]
     assert store.stored_regions(spark, out) == {"E", "F"}
     assert store.stored_regions(spark, out + "-missing") == set()
+
+
+def test_visit_csv_reader_binds_by_name_and_tags_regions(spark):
+    from tripwise.operators.prepare import prepare_ratings
+    from tripwise.sources.tables import read_visit_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up exports; columns deliberately in a different order per file.
+    with open(f"{folder}/tn_visit_area_info_E.csv", "w", encoding="utf-8") as f:
+        f.write("row_id,VISIT_AREA_NM,TRAVEL_ID,LOTNO_ADDR,VISIT_AREA_TYPE_CD,DGSTFN,"
+                "REVISIT_INTENTION,RCMDTN_INTENTION\n"
+                '1,"궁, ""본관""",e_e000001,서울 종로구 1,1,5,4,3\n'
+                '2,"궁, ""본관""",e_e000002,서울 종로구 1,2,4,,4\n'
+                "3,식당,e_e000003,서울 종로구 2,x,3,3,3\n")
+    with open(f"{folder}/tn_visit_area_info_F.csv", "w", encoding="utf-8") as f:
+        f.write("TRAVEL_ID,row_id,VISIT_AREA_NM,LOTNO_ADDR,VISIT_AREA_TYPE_CD,DGSTFN,"
+                "REVISIT_INTENTION,RCMDTN_INTENTION\n"
+                "f_f000001,10,해변,강원 강릉시 1,3,5,5,5\n")
+    visits = read_visit_csv(spark, [f"{folder}/tn_visit_area_info_E.csv",
+                                    f"{folder}/tn_visit_area_info_F.csv"])
+    got = {r["row_id"]: (r["region_id"], r["TRAVEL_ID"], r["VISIT_AREA_NM"], r["VISIT_AREA_TYPE_CD"],
+                         r["REVISIT_INTENTION"]) for r in visits.collect()}
+    assert got == {1: ("E", "e_e000001", '궁, "본관"', 1, 4.0), 2: ("E", "e_e000002", '궁, "본관"', 2, None),
+                   3: ("E", "e_e000003", "식당", None, 3.0), 10: ("F", "f_f000001", "해변", 3, 5.0)}
+    ratings = {r["row_id"]: r["rating"] for r in prepare_ratings(visits).collect()}
+    assert ratings == {1: 4.0, 2: 4.0}

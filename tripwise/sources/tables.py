@@ -127,3 +127,52 @@ def read_model(spark: SparkSession, data_dir: str):
              .select("region_id", F.col("item_id").alias("itemID"), "bias", "factors")
              .dropDuplicates(["region_id", "itemID"]))
     return model, users, items
+
+
+# Per-region CSV exports are named tn_visit_area_info_<region>.csv.
+VISIT_CSV_REGION = r"tn_visit_area_info_([A-Za-z]+)\.csv$"
+
+
+def read_visit_csv(spark: SparkSession, paths, columns=PREPARE_COLUMNS,
+                   null_tokens=("",)) -> DataFrame:
+    """The visit log from headed UTF-8 CSV exports, one file per region.
+
+    Columns are bound by header name (an explicit CSV schema would bind by
+    position), read as text and cast with ``try_cast`` so a malformed value
+    becomes null instead of failing the job.  ``region_id`` comes from the
+    file name when the file has no such column; ``row_id`` must be a column
+    of the file (an unnamed leading index column is accepted as ``row_id``).
+    ``null_tokens`` lists the texts read as null.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+
+    def one(path):
+        # Each export is read on its own: Spark binds all files of one read to
+        # the first file's header by position, and exports may order columns
+        # differently.
+        df = (spark.read.option("header", "true").option("encoding", "UTF-8")
+              .option("quote", '"').option("escape", '"').option("multiLine", "true")
+              .option("inferSchema", "false").csv(path)
+              .withColumn("_file", F.col("_metadata.file_name")))
+        if "row_id" not in df.columns and "_c0" in df.columns:
+            df = df.withColumnRenamed("_c0", "row_id")
+        return df
+
+    frames = [one(p) for p in paths]
+    raw = frames[0]
+    for df in frames[1:]:
+        raw = raw.unionByName(df, allowMissingColumns=True)
+    if "region_id" not in raw.columns:
+        raw = raw.withColumn("region_id", F.upper(F.regexp_extract("_file", VISIT_CSV_REGION, 1)))
+    wanted = [f for f in VISIT_SCHEMA.fields if f.name in columns]
+    missing = [f.name for f in wanted if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+
+    def typed(f):
+        c = F.col(f.name)
+        for token in null_tokens:
+            c = F.when(c == F.lit(token), F.lit(None)).otherwise(c)
+        return c.try_cast(f.dataType).alias(f.name)
+
+    return raw.select([typed(f) for f in wanted])
