@@ -21,11 +21,21 @@ from tripwise.sources import store
 from tripwise.sources.tables import read_model, read_requests, read_visits, table_path
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Short hash of a file's (or folder's) path, length and modification time."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """True when a plain overwrite of ``path`` committed (its _SUCCESS marker exists)."""
+    fs, _ = _fs(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")))
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Short hash of a file's (or folder's) path, length and modification time."""
+    fs, hpath = _fs(spark, path)
     status = fs.getFileStatus(hpath)
     length = fs.getContentSummary(hpath).getLength()
     text = f"{path}|{length}|{status.getModificationTime()}"
@@ -36,8 +46,11 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared ratings of every region (one row per kept visit)."""
     source = table_path(data_dir, "visit_area_info")
     target = f"{job_dir(spark, 'ratings', data_dir)}/{file_signature(spark, source)}"
-    if not store.stored_regions(spark, target):
-        store.write_ratings(prepare_ratings(read_visits(spark, data_dir)), target)
+    if not _complete(spark, target):
+        # A plain overwrite of this entry: the marker appears only when the
+        # whole table is committed, so an interrupted build is redone.
+        (prepare_ratings(read_visits(spark, data_dir)).write.mode("overwrite")
+         .partitionBy("region_id").parquet(target))
     return store.read_ratings(spark, target)
 
 
