@@ -67,3 +67,13 @@ def test_visit_csv_reader_binds_by_name_and_tags_regions(spark):
                    3: ("E", "e_e000003", "식당", None, 3.0), 10: ("F", "f_f000001", "해변", 3, 5.0)}
     ratings = {r["row_id"]: r["rating"] for r in prepare_ratings(visits).collect()}
     assert ratings == {1: 4.0, 2: 4.0}
+
+
+def test_derived_ratings_are_built_once_per_input(spark, data_root):
+    from tripwise.plans import inputs
+
+    first = inputs.ratings(spark, f"{data_root}/sf0.001")
+    files = sorted(first.inputFiles())
+    again = inputs.ratings(spark, f"{data_root}/sf0.001")
+    assert sorted(again.inputFiles()) == files
+    assert first.count() == again.count() > 0

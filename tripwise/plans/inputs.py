@@ -49,7 +49,10 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _complete(spark, target):
         # A plain overwrite of this entry: the marker appears only when the
         # whole table is committed, so an interrupted build is redone.
+        # Static mode: the entry is replaced as a whole and the marker is
+        # written at its top (dynamic partition overwrite writes none).
         (prepare_ratings(read_visits(spark, data_dir)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
          .partitionBy("region_id").parquet(target))
     return store.read_ratings(spark, target)
 
