@@ -1,5 +1,7 @@
 """Model fitting against brute-force solutions on small made-up ratings."""
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +98,19 @@ def test_factor_model_is_no_worse_than_biases_on_held_out_rows(spark):
     bias_only = rmse(FactorSettings(0, 0, 0.0, 0.02, 0.02, 0.02))
     full = rmse(FactorSettings(3, 15, 0.01, 0.05, 0.02, 0.02))
     assert full < bias_only
+
+
+def test_regional_report_runs_end_to_end_on_a_small_grid(spark, data_root):
+    from tripwise.operators.model import FactorSettings
+    from tripwise.plans.training import regional_model_report
+
+    grid = [FactorSettings(2, 2, 0.01, 0.1, 0.1, 0.1), FactorSettings(2, 2, 0.01, 0.1, 0.02, 0.02)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/report"
+    report = regional_model_report(spark, f"{data_root}/sf0.001", out, grid=grid,
+                                   settings=FactorSettings(2, 3, 0.01, 0.1, 0.1, 0.1),
+                                   cv_folds=3, tune_folds=2).collect()
+    by_region = {r["region_id"]: r for r in report}
+    assert set(by_region) == {"E", "F", "G", "H"}
+    for r in by_region.values():
+        assert r["best_n_factors"] == 2 and 0 <= r["cv_rmse"] <= 4 and r["recommended_users"] > 0
+    assert by_region["E"]["holdout_rmse"] is not None
