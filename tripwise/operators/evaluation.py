@@ -6,12 +6,13 @@ All per-traveller steps are windows or aggregates partitioned by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions import round6
 from tripwise.operators.catalog import majority_province
 from tripwise.operators.scoring import top_k
+from tripwise.operators.splits import dense_index
 
 U = ("region_id", "userID")
 
@@ -78,18 +79,33 @@ def relabel_estimate_by_majority(labels: DataFrame) -> DataFrame:
 
 
 def evaluation_order(relabelled: DataFrame) -> DataFrame:
-    """Rank each user's holdout rows: liked first, then by prediction, then row_id."""
-    w = Window.partitionBy(*U).orderBy(F.desc("true_rec_major"), F.desc(round6("predicted_rating")),
-                                       F.asc("row_id"))
-    return relabelled.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Rank each user's holdout rows: liked first, then by prediction, then row_id.
+
+    Ranks come from a range-partitioned sort (``dense_index``) rather than a
+    window, so a traveller with a very large share of the rows is spread
+    over many tasks.
+    """
+    keys = relabelled.select(
+        "row_id", *U, (-F.col("true_rec_major")).alias("_k1"),
+        (-round6("predicted_rating")).alias("_k2"))
+    ranked = dense_index(keys, [*U, "_k1", "_k2", "row_id"], list(U), out="_idx")
+    ranks = ranked.select("row_id", (F.col("_idx") + 1).cast("int").alias("rank"))
+    return relabelled.join(ranks, "row_id")
 
 
-def recommended_count_at_k(ordered: DataFrame, k: int = 5) -> DataFrame:
-    """Predicted-liked rows among each user's first ``k`` in evaluation order."""
-    return ordered.groupBy(*U).agg(
-        F.sum(F.when(F.col("rank") <= k, F.col("est_rec")).otherwise(0)).cast("int")
-        .alias("n_recommended"),
-        F.count(F.lit(1)).alias("n_rows"))
+def recommended_count_at_k(relabelled: DataFrame, k: int = 5) -> DataFrame:
+    """Predicted-liked rows among each user's first ``k`` in evaluation order.
+
+    Only the first ``k`` rows per user are ranked (a group limit, applied
+    before the shuffle); the row count is a plain aggregate.
+    """
+    first = top_k(relabelled, U, [F.desc("true_rec_major"), F.desc(round6("predicted_rating")),
+                                  F.asc("row_id")], k)
+    hits = first.groupBy(*U).agg(F.sum("est_rec").cast("int").alias("n_recommended"))
+    rows = relabelled.groupBy(*U).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (rows.join(hits, list(U), "left")
+            .select(*U, F.coalesce(F.col("n_recommended"), F.lit(0)).cast("int").alias("n_recommended"),
+                    "n_rows"))
 
 
 def relevant_user_share(relabelled: DataFrame) -> DataFrame:
@@ -106,12 +122,13 @@ def recall_at_k(relabelled: DataFrame, k: int = 5) -> DataFrame:
     a top-k row with ``est_rec = 1`` and ``true_rec_major = 1``; a user with
     no relevant row scores 0.  Every holdout user counts equally.
     """
-    w = Window.partitionBy(*U).orderBy(F.desc(round6("predicted_rating")), F.asc("row_id"))
-    ranked = relabelled.withColumn("_r", F.row_number().over(w))
-    per_user = ranked.groupBy(*U).agg(
-        F.sum(F.when((F.col("_r") <= k) & (F.col("est_rec") == 1) & (F.col("true_rec_major") == 1), 1)
-              .otherwise(0)).alias("hits"),
-        F.sum("true_rec_major").alias("relevant"))
+    first = top_k(relabelled, U, [F.desc(round6("predicted_rating")), F.asc("row_id")], k)
+    hits = first.groupBy(*U).agg(
+        F.sum(F.when((F.col("est_rec") == 1) & (F.col("true_rec_major") == 1), 1).otherwise(0))
+        .alias("hits"))
+    per_user = (relabelled.groupBy(*U).agg(F.sum("true_rec_major").alias("relevant"))
+                .join(hits, list(U), "left")
+                .withColumn("hits", F.coalesce(F.col("hits"), F.lit(0))))
     recall = F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("relevant").cast("double")),
                         F.lit(0.0))
     return per_user.groupBy("region_id").agg(F.count(F.lit(1)).alias("users"),

@@ -76,7 +76,7 @@ def evaluation_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommended_count_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted-liked visits among each traveller's first five in evaluation order."""
-    return ev.recommended_count_at_k(ev.evaluation_order(_relabelled(spark, data_dir)), 5)
+    return ev.recommended_count_at_k(_relabelled(spark, data_dir), 5)
 
 
 def holdout_top5(spark: SparkSession, data_dir: str) -> DataFrame:
