@@ -10,7 +10,7 @@ from tripwise.operators.catalog import last_province_per_item
 from tripwise.operators.scoring import predict_ratings as predict_op
 from tripwise.operators.scoring import ranked_lists
 from tripwise.plans import inputs
-from tripwise.session import job_dir
+from tripwise.session import ensure_checkpoint_dir, job_dir
 from tripwise.sources import store
 
 
@@ -94,11 +94,15 @@ def recall_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.recall_at_k(_relabelled(spark, data_dir), 5)
 
 
-def evaluation_report(labels: DataFrame, predictions: DataFrame, lists: DataFrame) -> DataFrame:
-    """One row per region: errors, means, relevant share, recall@5, listed users."""
+def evaluation_report(labels: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per region: errors, means, relevant share, recall@5, listed users.
+
+    ``labels`` (one row per scored holdout visit) feeds every branch;
+    callers checkpoint it so the scoring runs once.
+    """
     relabelled = ev.relabel_truth_by_majority(labels)
-    errors = ev.rating_errors(predictions).select("region_id", "rmse", "mae")
-    means = ev.rating_means(predictions).select("region_id", "mean_true", "mean_predicted")
+    errors = ev.rating_errors(labels).select("region_id", "rmse", "mae")
+    means = ev.rating_means(labels).select("region_id", "mean_true", "mean_predicted")
     share = ev.relevant_user_share(relabelled).select("region_id", "share")
     recall = ev.recall_at_k(relabelled, 5).select("region_id", "recall")
     listed = lists.groupBy("region_id").agg(F.count(F.lit(1)).alias("listed_users"))
@@ -114,23 +118,25 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     beside the lists.
     """
     out_dir = out_dir or job_dir(spark, "evaluate_holdout", data_dir)
+    ensure_checkpoint_dir(spark)
     ratings = inputs.ratings(spark, data_dir)
     model, users, items = inputs.model(spark, data_dir)
     predictions = evaluate_predictions(ratings, model, users, items)
-    labels = ev.holdout_labels(predictions, last_province_per_item(ratings))
+    labels = ev.holdout_labels(predictions, last_province_per_item(ratings)).checkpoint(eager=True)
     lists = ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
     store.write_partitioned(lists, f"{out_dir}/lists")
     stored = store.read_partitioned(spark, f"{out_dir}/lists")
-    store.write_partitioned(evaluation_report(labels, predictions, stored), f"{out_dir}/report")
+    store.write_partitioned(evaluation_report(labels, stored), f"{out_dir}/report")
     return stored.select("region_id", "userID", "recommendation")
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation report of every modelled region."""
+    ensure_checkpoint_dir(spark)
     ratings = inputs.ratings(spark, data_dir)
     model, users, items = inputs.model(spark, data_dir)
     predictions = evaluate_predictions(ratings, model, users, items)
-    labels = ev.holdout_labels(predictions, last_province_per_item(ratings))
+    labels = ev.holdout_labels(predictions, last_province_per_item(ratings)).checkpoint(eager=True)
     lists = ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
-    return evaluation_report(labels, predictions, lists).select(
+    return evaluation_report(labels, lists).select(
         "region_id", "rmse", "mae", "mean_true", "mean_predicted", "share", "recall", "listed_users")

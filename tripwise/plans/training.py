@@ -220,11 +220,11 @@ def regional_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
                                     F.avg("mae").alias("cv_mae"), F.stddev_pop("mae").alias("cv_mae_std"))
           .checkpoint(eager=True))
     predictions = scoring.predict_ratings(split.where(F.col("holdout")), model, users, items)
-    labels = ev.holdout_labels(predictions, last_province_per_item(ratings))
+    labels = ev.holdout_labels(predictions, last_province_per_item(ratings)).checkpoint(eager=True)
     lists = scoring.ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
     store.write_partitioned(lists, f"{out_dir}/holdout_lists")
     lists = store.read_partitioned(spark, f"{out_dir}/holdout_lists")
-    report = evaluation_report(labels, predictions, lists).checkpoint(eager=True)
+    report = evaluation_report(labels, lists).checkpoint(eager=True)
     store.write_partitioned(recommend_all(ratings, model, users, items), f"{out_dir}/recommendations")
     recommended = (store.read_partitioned(spark, f"{out_dir}/recommendations")
                    .groupBy("region_id").agg(F.count_distinct("userID").alias("recommended_users")))
