@@ -2,7 +2,6 @@
 requests and string functions.  All rows are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripwise.functions import province, traveler_id
 from tripwise.operators import evaluation as ev

@@ -11,8 +11,7 @@ from tripwise.operators import prepare as prep
 from tripwise.operators import requests as req
 from tripwise.plans.preparation import visit_problem
 from tripwise.sources import store
-from tripwise.sources.tables import (PREPARE_COLUMNS, REQUEST_SCHEMA, VISIT_SCHEMA, conform,
-                                     read_model)
+from tripwise.sources.tables import PREPARE_COLUMNS, REQUEST_SCHEMA, VISIT_SCHEMA, conform
 
 INGEST_COLUMNS = ("row_id", "region_id", "TRAVEL_ID", "VISIT_AREA_NM", "VISIT_START_YMD",
                   "LOTNO_ADDR", "VISIT_AREA_TYPE_CD", "DGSTFN", "REVISIT_INTENTION",
