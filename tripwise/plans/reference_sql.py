@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 # Shared parts, not results of a job of their own.
 HELPERS = {"prepared_ratings", "supported_visits", "rated_split", "predictions", "labels",
            "relabelled", "resolved_requests", "top5_scored", "answers", "visit_problems",
-           "stale_ratings"}
+           "stale_ratings", "holdout_lists"}
 
 _REF = re.compile(r"@([a-z0-9_]+)")
 
