@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small
 # shuffle partitions, turns joins against small aggregates into broadcast
@@ -76,6 +76,18 @@ def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     return f"{base}/{source_key(data_dir)}" if data_dir else base
 
 
-def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job (never shared between runs)."""
-    return f"{output_root(spark)}/_runs/{job}-{uuid.uuid4().hex[:12]}"
+def fresh_dir(spark: SparkSession) -> str:
+    """A new path beneath the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, **options: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder beneath the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives lost executors
+    and tells the optimizer the table's size.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark)
+    df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
