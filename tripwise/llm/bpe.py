@@ -20,22 +20,11 @@ import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-from tripwise.llm.pretokens import Memo, split_words
+from tripwise.llm.pretokens import Memo, byte_letters, split_words
 
 CHUNK = 1 << 16  # characters
 
 
-def byte_letters() -> dict[str, int]:
-    """The character that stands for each byte in vocabulary files, mapped back to the byte.
-
-    Printable Latin-1 characters stand for themselves and the other bytes
-    take the characters from U+0100 on, in order.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Bpe:
     """A byte-level BPE vocabulary file, as encoder and decoder."""
 

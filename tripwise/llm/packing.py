@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripwise.llm.pretokens import Memo, split_words
+from tripwise.llm.pretokens import Memo, piece_encoder, split_words
 from tripwise.session import stored
 
 CAPACITY = 1024
@@ -104,7 +104,7 @@ def _token_bytes(path: str) -> tuple[Memo, dict[str, bytes], re.Pattern | None]:
     tokenizer = Tokenizer.from_file(path)
     special = {t.content: np.array([i], "<u4").tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
     names = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-    return Memo(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()), special, names
+    return Memo(piece_encoder(tokenizer, "<u4")), special, names
 
 
 def token_bytes(text: str | None, path: str) -> bytes:

@@ -11,6 +11,7 @@ position, and ``table`` has the frequency of each id.
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripwise.llm.pretokens import Memo
+from tripwise.llm.pretokens import LETTERS, NUMBERS, SPACES, Memo, is_latin, piece_encoder
 from tripwise.session import stored
 
 LANES = 1024
@@ -108,17 +109,31 @@ class Coder:
         return out
 
 
+#: How the tokenizer splits a lower-case word, over the first 256 characters.
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+
+
 @lru_cache(maxsize=4)
 def _word_ids(path: str, width: int) -> Memo:
+    """Ids by word.  A Latin word is put together from its pieces, which are far fewer than the words."""
     tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, f"<u{width}").tobytes())
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    pieces = Memo(piece_encoder(tokenizer, f"<u{width}"), limit=500_000)
+
+    def encode(word: str) -> bytes:
+        if is_latin(word) and not any(name in word for name in special):
+            return b"".join(map(pieces.__getitem__, PIECES.findall(word.lower())))
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, f"<u{width}").tobytes()
+
+    return Memo(encode, limit=500_000)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END, width: int = 2) -> DataFrame:
     """``(doc_id, ids)`` of ``docs(doc_id, text)``; ids are integers of ``width`` bytes with ``end`` behind them.
 
-    The tokenizer must drop white space and never join text across it, so that
-    each word is encoded once and then remembered.  A null text counts as empty.
+    The tokenizer must be byte-level with word ends: it lower-cases, splits like
+    ``PIECES``, drops white space and never joins text across it.  A null text
+    counts as empty.
     """
     mark = np.array([end], f"<u{width}").tobytes()
 
