@@ -77,3 +77,48 @@ def test_derived_ratings_are_built_once_per_input(spark, data_root):
     again = inputs.ratings(spark, f"{data_root}/sf0.001")
     assert sorted(again.inputFiles()) == files
     assert first.count() == again.count() > 0
+
+
+def test_regions_without_rows_are_emptied(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ratings"
+    both = _ratings(spark, [(1, "E", "a", "x", 1.0, None), (2, "F", "b", "y", 2.0, None)])
+    only_e = both.where("region_id = 'E'")
+    store.write_ratings(both, out)
+    store.write_ratings(only_e, out, ["F"])  # F is processed but has no rows any more
+    assert [r["row_id"] for r in store.read_ratings(spark, out).collect()] == [1]
+    store.write_ratings(both, out)
+    store.write_ratings(only_e, out, whole=True)
+    assert [r["row_id"] for r in store.read_ratings(spark, out).collect()] == [1]
+
+
+def test_ingest_rerun_drops_old_quarantine_rows(spark, data_root):
+    from tripwise.plans.preparation import ingest_visits
+    from tripwise.sources.tables import VISIT_SCHEMA, conform
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    visits = conform(spark.read.parquet(f"{data_root}/sf0.001/visit_area_info.parquet"), VISIT_SCHEMA)
+    tagged = ingest_visits(visits, f"{out}/visits", f"{out}/quarantine")
+    bad = tagged.where("region_id = 'G' AND problem IS NOT NULL").select("row_id")
+    assert bad.count()
+    ingest_visits(visits.join(bad, "row_id", "left_anti"), f"{out}/visits", f"{out}/quarantine")
+    assert spark.read.parquet(f"{out}/quarantine").where("region_id = 'G'").count() == 0
+
+
+def test_changed_part_file_gives_new_ratings(spark, data_root):
+    import os
+    import shutil
+
+    from tripwise.plans import inputs
+
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    visits = spark.read.parquet(f"{data_root}/sf0.001/visit_area_info.parquet")
+    visits.repartition(2).write.parquet(f"{data}/visit_area_info.parquet")
+    first = inputs.ratings(spark, data)
+    assert sorted(first.inputFiles()) == sorted(inputs.ratings(spark, data).inputFiles())
+    part = next(f for f in os.listdir(f"{data}/visit_area_info.parquet") if f.startswith("part-"))
+    path = f"{data}/visit_area_info.parquet/{part}"
+    shutil.copy(path, f"{data}/copy")
+    shutil.copy(f"{data}/copy", path)
+    os.utime(path, (1, 1))
+    assert not set(first.inputFiles()) & set(inputs.ratings(spark, data).inputFiles())
+    assert first.count()  # the earlier table is still whole

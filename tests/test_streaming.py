@@ -110,3 +110,19 @@ def test_answers_restart_equal_batch_answers(spark, landing, data_root):
     want = req.answer_requests(resolved, ratings, *model)
     cols = ["request_id", "recommendations", "error"]
     assert rows(result.toPandas(), cols) == rows(want.toPandas(), cols)
+
+
+def test_jobs_read_tables_stored_as_folders(spark, data_root):
+    """All streaming jobs over tables of several part files, as Spark writes them."""
+    from tripwise.plans import streams
+
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("visit_area_info", "recommend_requests", "svd_model", "svd_users", "svd_items"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3).write.parquet(
+            f"{data}/{table}.parquet")
+    for name in ("stream_ingest_visit_log", "stream_place_visit_counts", "stream_prepare_ratings",
+                 "stream_hourly_request_counts", "stream_answer_requests"):
+        job = getattr(streams, name)
+        got = job(spark, data)
+        want = job(spark, f"{data_root}/sf0.001").select(*got.columns)
+        assert got.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name

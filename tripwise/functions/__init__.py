@@ -10,7 +10,6 @@ from tripwise.functions.columns import (
     round6,
     score_columns,
     traveler_id,
-    truncate_list,
     user_or_default,
 )
 
@@ -24,6 +23,5 @@ __all__ = [
     "round6",
     "score_columns",
     "traveler_id",
-    "truncate_list",
     "user_or_default",
 ]

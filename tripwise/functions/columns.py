@@ -103,8 +103,3 @@ def hash_bucket(prefix: str, key: str | Column) -> Column:
 def round6(c: str | Column) -> Column:
     """Round to 6 decimals; used before comparing or ordering doubles."""
     return F.round(_col(c), 6)
-
-
-def truncate_list(c: str | Column, k: int = 5) -> Column:
-    """First ``k`` elements of an array."""
-    return F.slice(_col(c), 1, k)

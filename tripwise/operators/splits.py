@@ -63,9 +63,9 @@ def dense_index(keys: DataFrame, order_cols, group_cols=(), out: str = "idx",
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*gnames).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # One row per (partition, group) run: bounded by partitions + groups.
-    return (tagged.join(F.broadcast(offsets.select("_pid", *gnames, "_off", "_first")),
-                        ["_pid", *gnames])
+    # The offsets have a row for each group at least, so they are not broadcast
+    # by hint; the partition in the key keeps a large group spread out.
+    return (tagged.join(offsets.select("_pid", *gnames, "_off", "_first"), ["_pid", *gnames])
             .withColumn(out, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("long"))
             .drop("_mid", "_pid", "_pos", "_off", "_first", *([] if group_cols else ["_g"])))
 

@@ -124,9 +124,9 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     predictions = evaluate_predictions(ratings, model, users, items)
     labels = ev.holdout_labels(predictions, last_province_per_item(ratings)).checkpoint(eager=True)
     lists = ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
-    store.write_partitioned(lists, f"{out_dir}/lists")
+    store.write_partitioned(lists, f"{out_dir}/lists", whole=True)
     stored = store.read_partitioned(spark, f"{out_dir}/lists")
-    store.write_partitioned(evaluation_report(labels, stored), f"{out_dir}/report")
+    store.write_partitioned(evaluation_report(labels, stored), f"{out_dir}/report", whole=True)
     return stored.select("region_id", "userID", "recommendation")
 
 

@@ -1,8 +1,8 @@
 """Shared inputs of the jobs: the prepared ratings, splits and model tables.
 
 The ratings table is derived from the visit log once and stored in the
-job output folder, keyed by the log file's path, size and modification
-time.  Jobs over the same log read the stored table (a Parquet scan with
+job output folder, keyed by the paths, sizes and modification times of the
+log's files.  Jobs over the same log read the stored table (a Parquet scan with
 partition pruning) instead of preparing the log again; a changed log gets
 a new table.
 """
@@ -10,6 +10,7 @@ a new table.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     """True when a plain overwrite of ``path`` committed (its _SUCCESS marker exists)."""
     fs, _ = _fs(spark, path)
@@ -34,24 +40,38 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """Short hash of a file's (or folder's) path, length and modification time."""
+    """Short hash of a table's files: their paths, lengths and modification times."""
     fs, hpath = _fs(spark, path)
-    status = fs.getFileStatus(hpath)
-    length = fs.getContentSummary(hpath).getLength()
-    text = f"{path}|{length}|{status.getModificationTime()}"
+    if fs.getFileStatus(hpath).isDirectory():
+        found, files = fs.listFiles(hpath, True), []
+        while found.hasNext():
+            files.append(found.next())
+    else:
+        files = [fs.getFileStatus(hpath)]
+    text = "|".join(sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
     return hashlib.md5(text.encode("utf-8")).hexdigest()[:16]
 
 
+def _built(spark: SparkSession, path: str) -> str | None:
+    """The first complete table among the folders in ``path``, if there is one."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    folders = sorted(f.getPath().toString() for f in fs.listStatus(hpath) if f.isDirectory())
+    return next((f for f in folders if _complete(spark, f)), None)
+
+
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared ratings of every region (one row per kept visit)."""
     source = table_path(data_dir, "visit_area_info")
-    target = f"{job_dir(spark, 'ratings', data_dir)}/{file_signature(spark, source)}"
-    if not _complete(spark, target):
-        # A plain overwrite of this entry: the marker appears only when the
-        # whole table is committed, so an interrupted build is redone.
-        # Static mode: the entry is replaced as a whole and the marker is
-        # written at its top (dynamic partition overwrite writes none).
-        (prepare_ratings(read_visits(spark, data_dir)).write.mode("overwrite")
+    entry = f"{job_dir(spark, 'ratings', data_dir)}/{file_signature(spark, source)}"
+    target = _built(spark, entry)
+    if target is None:
+        # Each build has a folder of its own, which counts once its marker is
+        # there; jobs that start together never touch each other's files.
+        # Static mode: dynamic partition overwrite writes no marker.
+        target = f"{entry}/{uuid.uuid4().hex}"
+        (prepare_ratings(read_visits(spark, data_dir)).write
          .option("partitionOverwriteMode", "static")
          .partitionBy("region_id").parquet(target))
     return store.read_ratings(spark, target)

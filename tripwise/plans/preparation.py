@@ -107,7 +107,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     visits = read_visits(spark, data_dir)
     if regions:
         visits = visits.where(F.col("region_id").isin(list(regions)))
-    store.write_ratings(prep.prepare_ratings(visits), out_dir)
+    store.write_ratings(prep.prepare_ratings(visits), out_dir, regions, whole=not regions)
     return store.read_ratings(spark, out_dir, regions)
 
 
@@ -115,7 +115,7 @@ def ratings_csv_round_trip(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Export ratings as headed UTF-8 CSV per region and read them back by name."""
     out_dir = out_dir or f"{job_dir(spark, 'ratings_csv_round_trip', data_dir)}/ratings_csv"
-    store.write_ratings_csv(inputs.ratings(spark, data_dir), out_dir)
+    store.write_ratings_csv(inputs.ratings(spark, data_dir), out_dir, whole=True)
     return store.read_ratings_csv(spark, out_dir)
 
 
@@ -131,9 +131,9 @@ def refresh_region_ratings(spark: SparkSession, data_dir: str, region: str = "G"
     out_dir = out_dir or f"{job_dir(spark, 'refresh_region_ratings', data_dir)}/ratings"
     visits = read_visits(spark, data_dir, None)
     stale = visits.where(F.col("VISIT_START_YMD") < F.lit(stale_before).cast("date"))
-    store.write_ratings(prep.prepare_ratings(stale), out_dir)
+    store.write_ratings(prep.prepare_ratings(stale), out_dir, whole=True)
     fresh = visits.where(F.col("region_id") == region)
-    store.write_ratings(prep.prepare_ratings(fresh), out_dir)
+    store.write_ratings(prep.prepare_ratings(fresh), out_dir, [region])
     return store.read_ratings(spark, out_dir)
 
 
@@ -163,8 +163,8 @@ def ingest_visits(visits: DataFrame, valid_dir: str, quarantine_dir: str) -> Dat
     row_id, region_id, problem for every input row.
     """
     tagged = visits.withColumn("problem", visit_problem())
-    store.write_partitioned(tagged.where(F.col("problem").isNull()).drop("problem"), valid_dir)
-    store.write_partitioned(tagged.where(F.col("problem").isNotNull()), quarantine_dir)
+    store.write_partitioned(tagged.where(F.col("problem").isNull()).drop("problem"), valid_dir, whole=True)
+    store.write_partitioned(tagged.where(F.col("problem").isNotNull()), quarantine_dir, whole=True)
     return tagged.select("row_id", "region_id", "problem")
 
 

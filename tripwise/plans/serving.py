@@ -11,7 +11,7 @@ from tripwise.operators import requests as req
 from tripwise.operators import scoring
 from tripwise.operators.evaluation import prediction_matrix as prediction_matrix_op
 from tripwise.plans import inputs
-from tripwise.session import job_dir
+from tripwise.session import job_dir, stored
 from tripwise.sources import store
 
 # Province the narrowed ranking keeps candidates in.
@@ -83,7 +83,8 @@ def recommend_all(ratings: DataFrame, model: DataFrame, users: DataFrame, items:
     """Top ``k`` unseen places of every traveller, narrowed to their majority province."""
     targets = cat.user_seen_lists(ratings)
     catalog = ratings.select("region_id", "itemID").distinct()
-    ranked = scoring.top_k_unseen(targets, catalog, model, users, items, k)
+    # At most k rows for each traveller, used twice below but scored once.
+    ranked = stored(scoring.top_k_unseen(targets, catalog, model, users, items, k))
     narrowed = narrow_to_majority(attach_provinces_to(ranked, ratings))
     return narrowed.select("region_id", "userID", "rank", "itemID", "SIDO", "score")
 
@@ -93,7 +94,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or f"{job_dir(spark, 'recommend_all_users', data_dir)}/recommendations"
     model, users, items = inputs.model(spark, data_dir)
     recs = recommend_all(inputs.ratings(spark, data_dir), model, users, items)
-    store.write_partitioned(recs, out_dir)
+    store.write_partitioned(recs, out_dir, whole=True)
     return store.read_partitioned(spark, out_dir).select(
         "region_id", "userID", "rank", "itemID", "SIDO", "score")
 

@@ -16,7 +16,7 @@ from tripwise.operators.tuning import (NOTEBOOK_GRID, TRAINER_GRID, cross_valida
                                        grid_search, settings_table)
 from tripwise.plans import inputs
 from tripwise.plans.serving import recommend_all
-from tripwise.session import job_dir
+from tripwise.session import job_dir, stored
 from tripwise.sources import store
 
 BIAS_ONLY = FactorSettings(0, 0, 0.0, BIAS_ONLY_REG, BIAS_ONLY_REG, BIAS_ONLY_REG)
@@ -110,10 +110,10 @@ def train_regions(spark: SparkSession, ratings: DataFrame, out_dir: str, grid=TR
     split and stores the model.  Only these regions' stored partitions are
     replaced.  Returns one summary row per region.
     """
-    store.write_ratings(ratings, f"{out_dir}/ratings")
     regions = [r[0] for r in ratings.select("region_id").distinct().collect()]
-    stored = store.read_ratings(spark, f"{out_dir}/ratings", regions)
-    split = holdout_split(stored)
+    store.write_ratings(ratings, f"{out_dir}/ratings", regions)
+    # The split is kept for this run, since a later run may replace the stored files.
+    split = stored(holdout_split(store.read_ratings(spark, f"{out_dir}/ratings", regions)))
     tuned = _grid(spark, split.drop("holdout"), grid, k).where("best").checkpoint(eager=True)
     chosen = {r["region_id"]: (r["setting"], r["mean_rmse"]) for r in tuned.collect()}
     train = split.where(~F.col("holdout"))
@@ -123,7 +123,7 @@ def train_regions(spark: SparkSession, ratings: DataFrame, out_dir: str, grid=TR
         region_train = train.where(F.col("region_id") == region)
         glob, terms = fit_model(region_train, settings)
         model, users, items = model_tables(glob, terms, settings)
-        store.write_model(model, users, items, f"{out_dir}/model")
+        store.write_model(model, users, items, f"{out_dir}/model", [region])
         summaries.append((region, settings, cv_rmse))
     model, users, items = store.read_model(spark, f"{out_dir}/model", regions)
     hold = split.where(F.col("holdout"))
@@ -142,26 +142,24 @@ def train_regions(spark: SparkSession, ratings: DataFrame, out_dir: str, grid=TR
                     "lr_all", "reg_all", "cv_rmse", "holdout_rmse"))
 
 
-def train_region_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_region_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        grid=TRAINER_GRID) -> DataFrame:
     """Prepare, store, tune, fit and store the model of every region."""
     out_dir = out_dir or job_dir(spark, "train_region_models", data_dir)
-    summary = train_regions(spark, inputs.ratings(spark, data_dir), out_dir)
+    summary = train_regions(spark, inputs.ratings(spark, data_dir), out_dir, grid)
     return summary.checkpoint(eager=True)
 
 
 def retrain_one_region(spark: SparkSession, data_dir: str, region: str = "F",
-                       out_dir: str | None = None) -> DataFrame:
-    """Rerun the trainer for ``region`` alone against an existing store.
+                       out_dir: str | None = None, grid=TRAINER_GRID) -> DataFrame:
+    """Rerun the trainer for ``region`` alone.
 
-    The store is the one ``train_region_models`` keeps; when it lacks a
-    model for some region it is trained first.  Only ``region``'s ratings
-    and model partitions are replaced.
+    ``out_dir`` may hold the models that ``train_region_models`` stored; only
+    the partitions of ``region`` are replaced there.
     """
-    out_dir = out_dir or job_dir(spark, "train_region_models", data_dir)
+    out_dir = out_dir or job_dir(spark, "retrain_one_region", data_dir)
     ratings = inputs.ratings(spark, data_dir)
-    if not store.stored_regions(spark, f"{out_dir}/model/model"):
-        train_regions(spark, ratings, out_dir)
-    summary = train_regions(spark, ratings.where(F.col("region_id") == region), out_dir)
+    summary = train_regions(spark, ratings.where(F.col("region_id") == region), out_dir, grid)
     return summary.checkpoint(eager=True)
 
 
@@ -172,10 +170,10 @@ def train_and_recommend_all(spark: SparkSession, data_dir: str, out_dir: str | N
     ratings = inputs.ratings(spark, data_dir)
     glob, terms = fit_model(holdout_split(ratings).where(~F.col("holdout")), settings)
     model, users, items = model_tables(glob, terms, settings)
-    store.write_model(model, users, items, f"{out_dir}/model")
+    store.write_model(model, users, items, f"{out_dir}/model", whole=True)
     model, users, items = store.read_model(spark, f"{out_dir}/model")
     recs = recommend_all(ratings, model, users, items)
-    store.write_partitioned(recs, f"{out_dir}/recommendations")
+    store.write_partitioned(recs, f"{out_dir}/recommendations", whole=True)
     return store.read_partitioned(spark, f"{out_dir}/recommendations").select(
         "region_id", "userID", "rank", "itemID", "SIDO", "score")
 
@@ -200,7 +198,7 @@ def regional_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     out_dir = out_dir or job_dir(spark, "regional_model_report", data_dir)
     ratings = inputs.ratings(spark, data_dir)
-    store.write_ratings(ratings, f"{out_dir}/ratings")
+    store.write_ratings(ratings, f"{out_dir}/ratings", whole=True)
     ratings = store.read_ratings(spark, f"{out_dir}/ratings")
     rated = rated_rows(ratings)
     tuned = (_grid(spark, rated, grid, tune_folds).where("best")
@@ -212,7 +210,7 @@ def regional_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     split = holdout_split(ratings)
     glob, terms = fit_model(split.where(~F.col("holdout")), settings)
     model, users, items = model_tables(glob, terms, settings)
-    store.write_model(model, users, items, f"{out_dir}/model")
+    store.write_model(model, users, items, f"{out_dir}/model", whole=True)
     model, users, items = store.read_model(spark, f"{out_dir}/model")
     folded = assign_folds(rated, ks=(cv_folds,))
     cv = (cross_validate_settings(folded, [settings], f"fold_{cv_folds}", cv_folds)
@@ -222,10 +220,11 @@ def regional_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     predictions = scoring.predict_ratings(split.where(F.col("holdout")), model, users, items)
     labels = ev.holdout_labels(predictions, last_province_per_item(ratings)).checkpoint(eager=True)
     lists = scoring.ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
-    store.write_partitioned(lists, f"{out_dir}/holdout_lists")
+    store.write_partitioned(lists, f"{out_dir}/holdout_lists", whole=True)
     lists = store.read_partitioned(spark, f"{out_dir}/holdout_lists")
     report = evaluation_report(labels, lists).checkpoint(eager=True)
-    store.write_partitioned(recommend_all(ratings, model, users, items), f"{out_dir}/recommendations")
+    store.write_partitioned(recommend_all(ratings, model, users, items), f"{out_dir}/recommendations",
+                            whole=True)
     recommended = (store.read_partitioned(spark, f"{out_dir}/recommendations")
                    .groupBy("region_id").agg(F.count_distinct("userID").alias("recommended_users")))
     return (tuned.join(cv, "region_id", "full")

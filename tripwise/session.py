@@ -43,8 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, registering it if needed.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is used
-    as given.  When the setting is absent, a folder under the SQL warehouse
-    (which is shared storage on a cluster) is used instead.
+    as given.  On a single machine a folder under the SQL warehouse is used
+    where the setting is absent; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None) or \
         spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     target = configured or f"{_warehouse(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

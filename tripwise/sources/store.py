@@ -1,8 +1,8 @@
 """Stored tables: ratings, models, recommendations and holdout lists.
 
-Every table is Parquet partitioned by ``region_id``.  Writes use dynamic
-partition overwrite, so a job replaces exactly the regions it produced and
-leaves every other region's files untouched; Spark's commit protocol makes
+Every table is Parquet partitioned by ``region_id``.  A job replaces either the
+whole table or the regions it names, including those that no longer have rows,
+and leaves every other region's files untouched.  Spark's commit protocol makes
 each write all-or-nothing, so a rerun after a stop yields the same table.
 """
 
@@ -15,10 +15,26 @@ from pyspark.sql import types as T
 from tripwise.sources.tables import RATINGS_SCHEMA, conform
 
 
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Replace the region partitions present in ``df`` under ``path``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**options).partitionBy("region_id").format(fmt).save(path))
+def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", regions=None,
+                      whole: bool = False, **options) -> None:
+    """Replace the partitions of ``regions``; those without rows in ``df`` are emptied.
+
+    Without ``regions``, the partitions of the regions present in ``df`` are
+    replaced, or with ``whole`` the whole table.
+    """
+    def save(rows: DataFrame, mode: str, to: str, *by: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .options(**options).partitionBy(*by).format(fmt).save(to))
+
+    if regions is None:
+        save(df, "static" if whole else "dynamic", path, "region_id")
+        return
+    df = df.where(F.col("region_id").isin(list(regions)))
+    save(df, "dynamic", path, "region_id")
+    held = stored_regions(df.sparkSession, path, fmt) & set(regions)
+    if held:
+        for region in held - {r[0] for r in df.select("region_id").distinct().collect()}:
+            save(df.where("false").drop("region_id"), "static", f"{path}/region_id={region}")
 
 
 def read_partitioned(spark: SparkSession, path: str, regions=None, fmt: str = "parquet",
@@ -30,19 +46,19 @@ def read_partitioned(spark: SparkSession, path: str, regions=None, fmt: str = "p
     return df
 
 
-def stored_regions(spark: SparkSession, path: str) -> set[str]:
+def stored_regions(spark: SparkSession, path: str, fmt: str = "parquet") -> set[str]:
     """Regions a stored table holds; empty when the table does not exist yet."""
     from pyspark.errors import AnalysisException
 
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.format(fmt).load(path)
     except AnalysisException:
         return set()
     return {r[0] for r in df.select("region_id").distinct().collect()}
 
 
-def write_ratings(ratings: DataFrame, path: str) -> None:
-    write_partitioned(conform(ratings, RATINGS_SCHEMA), path)
+def write_ratings(ratings: DataFrame, path: str, regions=None, whole: bool = False) -> None:
+    write_partitioned(conform(ratings, RATINGS_SCHEMA), path, regions=regions, whole=whole)
 
 
 def read_ratings(spark: SparkSession, path: str, regions=None) -> DataFrame:
@@ -65,13 +81,13 @@ CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape
                     "mode": "FAILFAST"}
 
 
-def write_ratings_csv(ratings: DataFrame, path: str) -> None:
+def write_ratings_csv(ratings: DataFrame, path: str, whole: bool = False) -> None:
     """Ratings as headed UTF-8 CSV, one folder per region.
 
     Doubles are written with ``repr``-exact text (Spark prints the shortest
     string that reads back to the same double).
     """
-    write_partitioned(conform(ratings, RATINGS_SCHEMA), path, fmt="csv", **CSV_OPTIONS)
+    write_partitioned(conform(ratings, RATINGS_SCHEMA), path, fmt="csv", whole=whole, **CSV_OPTIONS)
 
 
 def read_ratings_csv(spark: SparkSession, path: str, regions=None) -> DataFrame:
@@ -97,11 +113,12 @@ def read_ratings_csv(spark: SparkSession, path: str, regions=None) -> DataFrame:
     return raw.select([restore(c, t) for c, t in fields.items()])
 
 
-def write_model(model: DataFrame, users: DataFrame, items: DataFrame, path: str) -> None:
-    """Store a model as a region table, user terms and place terms."""
-    write_partitioned(model, f"{path}/model")
-    write_partitioned(users, f"{path}/users")
-    write_partitioned(items, f"{path}/items")
+def write_model(model: DataFrame, users: DataFrame, items: DataFrame, path: str, regions=None,
+                whole: bool = False) -> None:
+    """Store a model as user terms, place terms and, once those are complete, a region table."""
+    write_partitioned(users, f"{path}/users", regions=regions, whole=whole)
+    write_partitioned(items, f"{path}/items", regions=regions, whole=whole)
+    write_partitioned(model, f"{path}/model", regions=regions, whole=whole)
 
 
 def read_model(spark: SparkSession, path: str, regions=None):
@@ -109,8 +126,3 @@ def read_model(spark: SparkSession, path: str, regions=None):
             read_partitioned(spark, f"{path}/users", regions),
             read_partitioned(spark, f"{path}/items", regions))
 
-
-def write_lists_csv(lists: DataFrame, path: str, list_col: str = "recommendation") -> None:
-    """Lists as CSV text: the array is rendered as a JSON array."""
-    write_partitioned(lists.withColumn(list_col, F.to_json(list_col)), path, fmt="csv",
-                      **CSV_OPTIONS)

@@ -19,10 +19,10 @@ INGEST_COLUMNS = ("row_id", "region_id", "TRAVEL_ID", "VISIT_AREA_NM", "VISIT_ST
 
 
 def stream_table(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1_000) -> DataFrame:
     """A folder of Parquet files as a stream with a declared schema.
 
-    Files are taken in arrival order, ``files_per_trigger`` per micro-batch.
+    Files are taken in arrival order, at most ``files_per_trigger`` per micro-batch.
     The schema of the files present is checked first, so a missing or
     mistyped column fails the job instead of streaming nulls.
     """
@@ -166,10 +166,11 @@ def stream_prepare_ratings(spark: SparkSession, source_dir: str, out_dir: str,
                            file_glob: str | None = None) -> DataFrame:
     """Keep the ratings table current as visit rows stream in.
 
-    Name support and modal names depend on every row of a region, so each
-    micro-batch is staged under its batch id and the regions it touches are
-    prepared again from everything staged, replacing only their partitions.
-    Once every row has arrived the table equals the batch preparation.
+    Name support and modal names depend on every row of a region.  Each
+    micro-batch is therefore only staged under its batch id; once all files
+    present are staged, the regions with new rows are prepared once and their
+    partitions replaced.  ``prepared`` records the last batch in each region's
+    ratings, so a run that stopped in between is made up for by the next one.
     """
     visits = stream_table(spark, source_dir, VISIT_SCHEMA, file_glob).select(*PREPARE_COLUMNS)
     staged_dir = f"{out_dir}/staged"
@@ -177,14 +178,19 @@ def stream_prepare_ratings(spark: SparkSession, source_dir: str, out_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_dir(staged_dir, batch_id))
-        touched = [r[0] for r in batch.select("region_id").distinct().collect()]
-        if not touched:
-            return
-        staged = spark.read.parquet(staged_dir).drop("batch")
-        staged = staged.where(F.col("region_id").isin(touched))
-        store.write_ratings(prep.prepare_ratings(staged), ratings_dir)
 
     _run(visits.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/staged")
          .trigger(availableNow=True).start())
+    staged = spark.read.parquet(staged_dir)
+    latest = {r["region_id"]: r["batch"] for r in staged.groupBy("region_id").agg(F.max("batch").alias("batch")).collect()}
+    prepared = {}
+    if store.stored_regions(spark, f"{out_dir}/prepared"):
+        prepared = {r["region_id"]: r["batch"] for r in spark.read.parquet(f"{out_dir}/prepared").collect()}
+    behind = [region for region, batch in latest.items() if batch > prepared.get(region, -1)]
+    if behind:
+        rows = staged.drop("batch").where(F.col("region_id").isin(behind))
+        store.write_ratings(prep.prepare_ratings(rows), ratings_dir, behind)
+        done = spark.createDataFrame([(r, int(latest[r])) for r in behind], "region_id string, batch bigint")
+        store.write_partitioned(done, f"{out_dir}/prepared", regions=behind)
     return store.read_ratings(spark, ratings_dir)
