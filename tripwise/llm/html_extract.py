@@ -164,8 +164,20 @@ def _varying(node: Node, fixed: set[int], sizes: dict[int, int]) -> int:
     return total
 
 
+def _marked(node: Node) -> list[Node]:
+    """The outermost ``article`` and ``main`` elements that have text."""
+    if node.aside:
+        return []
+    if node.tag in MAIN:
+        return [node] if _blocks(node, set()) else []
+    return [found for n in node.children for found in _marked(n)]
+
+
 def _region(page: Node, fixed: set[int]) -> Node:
-    """The deepest grouping element that holds most of a page's varying text."""
+    """A page's only ``article`` or ``main`` element, or the deepest group with most of its varying text."""
+    marked = _marked(page)
+    if len(marked) == 1:
+        return marked[0]
     sizes: dict[int, int] = {}
     _varying(page, fixed, sizes)
     node = page
