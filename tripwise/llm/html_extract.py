@@ -236,21 +236,23 @@ def _host(url: str | None) -> str:
 def main_text(pages: DataFrame, size: int = PAGES) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
-    Pages are aligned in groups of about ``size`` of the same host, so a host
-    of any size is spread over many tasks.  Pages without a valid URL form a
-    host of their own.  A null or empty page, and one without main text, has
-    an empty text.
+    Pages are ordered by host and aligned with up to ``size`` neighbours of the
+    same host.  The order is cut anywhere, also within a host, so a host of any
+    size is spread over many tasks.  Pages without a valid URL form a host of
+    their own.  A null or empty page, and one without main text, has an empty
+    text.
     """
-    pages = pages.select("page_id", "url", "html")
-    hosts = F.pandas_udf(lambda urls: urls.map(_host), "string")
-    host = hosts("url")
-    groups = (pages.select(host.alias("host")).groupBy("host").agg(F.count("*").alias("n"))
-              .select("host", F.ceil(F.col("n") / size).alias("groups")))
-
-    def texts(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values("page_id")
-        return own[["page_id", "url"]].assign(text=extract(own["html"].tolist()))
-
-    return (pages.withColumn("host", host).join(groups, "host")
-            .withColumn("group", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-            .groupBy("host", "group").applyInPandas(texts, "page_id bigint, url string, text string"))
+    host = F.pandas_udf(lambda urls: urls.map(_host), "string")
+
+    def texts(batches):
+        for batch in batches:
+            for _, own in batch.groupby("host", sort=False):
+                for at in range(0, len(own), size):
+                    some = own.iloc[at:at + size]
+                    yield some[["page_id", "url"]].assign(text=extract(some["html"].tolist()))
+
+    parts = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order = ["host", F.xxhash64("page_id", "url")]
+    return (pages.select("page_id", "url", "html", host("url").alias("host"))
+            .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            .mapInPandas(texts, "page_id bigint, url string, text string"))
