@@ -10,6 +10,7 @@ bounded size, so a frequent vector never makes one large task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from tripwise.llm.vectors import matrix, usable
 from tripwise.session import stored
 
 SAMPLE = 20_000  # vectors that centroids and ratio are learned from
+PARTS = 1 << 40  # steps in which the share of sampled rows is set
 LISTS = 4_096  # centroids at most
 COPIES = 4  # lists that hold one vector at most
 CLOSURE = 1.15  # further lists are at most this much farther than the nearest
@@ -104,8 +106,8 @@ def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.nd
 def fit(vectors: DataFrame, k: int = 10, recall: float = 0.98) -> Index | None:
     """Learn an index from at most ``SAMPLE`` rows of ``vectors(vec_id, embedding)``; None if there are none."""
     n = vectors.count()
-    share = int(min(1.0, SAMPLE / max(1, n)) * 1_000_000)
-    rows = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).select("embedding")
+    share = math.ceil(min(1.0, SAMPLE / max(1, n)) * PARTS)
+    rows = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(PARTS)) < share).select("embedding")
     sample = rows.limit(2 * SAMPLE).toPandas()["embedding"]
     if not len(sample):
         sample = vectors.select("embedding").limit(1).toPandas()["embedding"]

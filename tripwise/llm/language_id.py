@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,6 +15,7 @@ BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
 EVIDENCE = 100  # n-grams that a score counts at most
+PARTS = 1 << 40  # steps in which the share of sampled rows is set
 CHUNK = 1 << 20  # characters scored at once
 FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
@@ -61,7 +63,7 @@ def fit(docs: DataFrame, max_rows: int = 20_000, smoothing: float = 0.5) -> Mode
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     share = min(1.0, max_rows / max(1, labelled.count()))
-    taken = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    taken = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) < math.ceil(share * PARTS))
 
     def count(batches):
         sums, rows = {}, {}
