@@ -66,7 +66,7 @@ def answer_requests(resolved: DataFrame, ratings: DataFrame, model: DataFrame,
     """
     ok = resolved.where(F.col("error").isNull())
     targets = ok.select("region_id", F.col("user").alias("userID")).distinct()
-    seen = user_seen_lists(ratings)
+    seen = user_seen_lists(ratings.join(targets, ["region_id", "userID"], "left_semi"))
     targets = targets.join(seen, ["region_id", "userID"], "left")
     catalog = ratings.select("region_id", "itemID").distinct()
     ranked = top_k_unseen(targets, catalog, model, users, items, k)

@@ -16,6 +16,7 @@ merges the local lists.
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -102,9 +103,10 @@ def assign_blocks(users: DataFrame, items: DataFrame, user_key: str, item_key: s
     places into ceil(places / item_block); each user row is repeated for
     every place block of its region and each place row for every user block,
     so joining on (region_id, _ub, _ib) pairs every user with every place of
-    its region while no key holds more than one block of each.  Both inputs
-    are checkpointed first: they are read to size the blocks and again to
-    build them.
+    its region while no key holds more than one block of each.  A user's
+    ``seen`` list is split too: each copy of the row has the visited places of
+    its own block.  Both inputs are checkpointed first: they are read to size
+    the blocks and again to build them.
     """
     ensure_checkpoint_dir(users.sparkSession)
     users = users.checkpoint(eager=True)
@@ -112,12 +114,25 @@ def assign_blocks(users: DataFrame, items: DataFrame, user_key: str, item_key: s
     nub = _block_counts(users, user_block)
     nib = _block_counts(items, item_block)
     users = (users.withColumn("_ub", F.pmod(F.xxhash64(user_key), nub).cast("int"))
-             .withColumn("_ib", F.explode(F.sequence(F.lit(0), nib - 1))))
+             .withColumn("_blocks", nib)
+             .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .withColumn("seen", F.filter("seen", lambda place: F.pmod(
+                 F.xxhash64(place), F.col("_blocks")) == F.col("_ib")))
+             .drop("_blocks"))
     items = (items.withColumn("_ib", F.pmod(F.xxhash64(item_key), nib).cast("int"))
              .withColumn("_ub", F.explode(F.sequence(F.lit(0), nub - 1))))
     return users, items
 
 
+def round_half_up(values: np.ndarray) -> np.ndarray:
+    """Round to 6 decimals as Spark does, which looks at a number's decimal digits."""
+    scaled = values * 1e6
+    out = np.rint(scaled) / 1e6
+    for at in zip(*np.nonzero(np.abs(scaled - np.floor(scaled) - 0.5) < 1e-5)):
+        out[at] = float(Decimal(repr(float(values[at]))).quantize(Decimal("0.000001"), ROUND_HALF_UP))
+    return out
+
+
 def _score_block(k: int):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         cols = ["region_id", "userID", "itemID", "score"]
@@ -148,7 +163,7 @@ def _score_block(k: int):
         bi = items["_item_bias"].fillna(0.0).to_numpy(dtype=np.float64)
         est = mu + bu[:, None] + bi[None, :] + p @ q.T
         est = np.clip(est, lo, hi)
-        key = np.round(est, 6)
+        key = round_half_up(est)
         position = {item: j for j, item in enumerate(item_ids)}
         for row, seen in enumerate(users["seen"]):
             if seen is None:

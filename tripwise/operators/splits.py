@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import hash_bucket
@@ -16,6 +16,11 @@ def rated_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull() & F.col("userID").isNotNull())
 
 
+def in_holdout(seed: int = SEED, percent: int = HOLDOUT_PERCENT) -> Column:
+    """Whether a rated row belongs to the holdout of ``holdout_split``."""
+    return (hash_bucket(f"{seed}:", "row_id") % 100) < percent
+
+
 def holdout_split(ratings: DataFrame, seed: int = SEED,
                   percent: int = HOLDOUT_PERCENT) -> DataFrame:
     """Flag a seeded ``percent``% of rated rows as holdout.
@@ -24,8 +29,7 @@ def holdout_split(ratings: DataFrame, seed: int = SEED,
     row_id)`` modulo 100 are below ``percent``.  The flag depends on the row
     alone, never on partitioning, so every run and cluster agrees.
     """
-    h = hash_bucket(f"{seed}:", "row_id")
-    return rated_rows(ratings).withColumn("holdout", (h % 100) < percent)
+    return rated_rows(ratings).withColumn("holdout", in_holdout(seed, percent))
 
 
 def assign_folds(rated: DataFrame, seed: int = SEED, ks=(3, 5, 10)) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripwise.operators import evaluation as ev
 from tripwise.operators.catalog import last_province_per_item
 from tripwise.operators.scoring import predict_ratings as predict_op
-from tripwise.operators.scoring import ranked_lists
+from tripwise.operators.popularity import list_quality, most_visited_unseen, travellers_with_targets
+from tripwise.operators.scoring import ranked_lists, top_k_unseen
 from tripwise.plans import inputs
-from tripwise.session import ensure_checkpoint_dir, job_dir
+from tripwise.session import ensure_checkpoint_dir, job_dir, stored as keep
 from tripwise.sources import store
 
 
@@ -140,3 +141,17 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = ranked_lists(ev.holdout_top_k(labels, 5), ["region_id", "userID"])
     return evaluation_report(labels, lists).select(
         "region_id", "rmse", "mae", "mean_true", "mean_predicted", "share", "recall", "listed_users")
+
+
+def compare_with_popularity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Whether each region's model finds the places travellers went to, beside a list of the most visited ones."""
+    ratings = inputs.ratings(spark, data_dir)
+    model, users, items = inputs.model(spark, data_dir)
+    travellers = keep(travellers_with_targets(ratings)
+                      .join(F.broadcast(model.select("region_id")), "region_id", "left_semi"))
+    catalog = ratings.select("region_id", "itemID").distinct()
+    scored = top_k_unseen(travellers.drop("targets"), catalog, model, users, items, k)
+    popular = most_visited_unseen(travellers, ratings, k)
+    lists = keep(scored.select(F.lit("model").alias("recommender"), "region_id", "userID", "itemID")
+                 .unionByName(popular.withColumn("recommender", F.lit("popular"))))
+    return list_quality(travellers, lists)

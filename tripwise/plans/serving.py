@@ -10,6 +10,9 @@ from tripwise.operators import catalog as cat
 from tripwise.operators import requests as req
 from tripwise.operators import scoring
 from tripwise.operators.evaluation import prediction_matrix as prediction_matrix_op
+from tripwise.operators.newcomers import fit_new_travellers
+from tripwise.operators.places import similar_places as similar_places_op
+from tripwise.operators.splits import rated_rows
 from tripwise.plans import inputs
 from tripwise.session import job_dir, stored
 from tripwise.sources import store
@@ -112,6 +115,21 @@ def cold_start_top5(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return ranked.select("region_id", "rank", "itemID", "score")
 
 
+def recommend_new_travellers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The best unvisited places of travellers who rated places since their model was fitted."""
+    ratings = inputs.ratings(spark, data_dir)
+    model, users, items = inputs.model(spark, data_dir)
+    fitted = stored(fit_new_travellers(rated_rows(ratings), model, users, items))
+    seen = cat.user_seen_lists(ratings.join(fitted, ["region_id", "userID"], "left_semi"))
+    catalog = ratings.select("region_id", "itemID").distinct()
+    return scoring.top_k_unseen(seen, catalog, model, fitted, items, k)
+
+
+def similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five places of similar taste for every place that a regional model knows."""
+    return similar_places_op(inputs.model(spark, data_dir)[2])
+
+
 def _resolved(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
     model, _, _ = inputs.model(spark, data_dir)
     return req.resolve_requests(inputs.requests(spark, data_dir), model,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tripwise.plans import inputs
 from tripwise.plans.serving import recommend_all
 from tripwise.session import job_dir, stored
 from tripwise.sources import store
+from tripwise.sources.tables import read_table
 
 BIAS_ONLY = FactorSettings(0, 0, 0.0, BIAS_ONLY_REG, BIAS_ONLY_REG, BIAS_ONLY_REG)
 
@@ -163,6 +166,49 @@ def retrain_one_region(spark: SparkSession, data_dir: str, region: str = "F",
     return summary.checkpoint(eager=True)
 
 
+def _release(stored_rows: DataFrame, candidate: DataFrame, promoted: list[str]) -> DataFrame:
+    """A table's rows with those of promoted regions replaced by the candidate's."""
+    kept = stored_rows.where(~F.col("region_id").isin(promoted)) if promoted else stored_rows
+    new = candidate.where(F.col("region_id").isin(promoted)) if promoted else candidate.where("false")
+    return kept.unionByName(new.select([F.col(f.name).cast(f.dataType) for f in stored_rows.schema.fields]))
+
+
+def promote_better_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          settings: FactorSettings = NOTEBOOK_SETTINGS) -> DataFrame:
+    """Fit new regional models and publish each that beats the stored one on the same holdout.
+
+    A release is a new folder in ``out_dir`` with the tables ``svd_users``,
+    ``svd_items`` and, written last, ``svd_model``.  It holds the new rows of
+    promoted regions and the stored rows of all others, so a reader of the
+    latest release that has ``svd_model/_SUCCESS`` never sees half a model.
+    """
+    out_dir = out_dir or job_dir(spark, "promote_better_models", data_dir)
+    split = stored(inputs.split(spark, data_dir))
+    glob, terms = fit_model(split.where("NOT holdout"), settings)
+    candidate = model_tables(glob, terms, settings)
+    held = split.where("holdout")
+    new, old = (rating_errors(scoring.predict_ratings(held, *tables)).select("region_id", F.col("rmse").alias(name))
+                for tables, name in ((candidate, "candidate_rmse"), (inputs.model(spark, data_dir), "current_rmse")))
+    known = read_table(spark, data_dir, "svd_model").select("region_id", F.lit(True).alias("known"))
+    counts = (split.groupBy("region_id").agg(F.count(F.when(F.col("holdout"), 1)).alias("n_holdout"))
+              .join(F.broadcast(glob.select("region_id")), "region_id", "left_semi"))
+    report = stored(counts.join(old, "region_id", "left").join(new, "region_id", "left")
+                    .join(known, "region_id", "left")
+                    .select("region_id", "n_holdout", "current_rmse", "candidate_rmse",
+                            (F.col("known").isNull() | F.coalesce(F.expr("candidate_rmse < current_rmse"), F.lit(False)))
+                            .alias("promoted")))
+    promoted = [r["region_id"] for r in report.where("promoted").select("region_id").collect()]
+
+    model, users, items = candidate
+    now = datetime.now(timezone.utc)
+    release = f"{out_dir}/{now:%Y%m%dT%H%M%S%f}"
+    for name, rows in (("svd_users", users.withColumnRenamed("userID", "user_id")),
+                       ("svd_items", items.withColumnRenamed("itemID", "item_id")),
+                       ("svd_model", model.withColumn("trained_at", F.lit(now)))):
+        _release(read_table(spark, data_dir, name), rows, promoted).write.parquet(f"{release}/{name}")
+    return report
+
+
 def train_and_recommend_all(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             settings: FactorSettings = NOTEBOOK_SETTINGS) -> DataFrame:
     """Fit every region's model from the raw log and recommend for every traveller."""

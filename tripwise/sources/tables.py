@@ -7,10 +7,15 @@ incompatible type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.session import stored
+
 VISIT_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("region_id", T.StringType()),
@@ -133,8 +138,55 @@ def read_model(spark: SparkSession, data_dir: str):
 VISIT_CSV_REGION = r"tn_visit_area_info_([A-Za-z]+)\.csv$"
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of one headed CSV file as text columns, with ``row_no`` from 1 in file order.
+
+    The file is read in blocks by many tasks, also where quoted values have
+    line breaks.  Whether a block begins inside quotes, and how many records lie
+    before it, follows from the quotes and lines counted in each block.  Lines
+    end with LF or CRLF, and blank lines between records are skipped.
+    """
+    text = (spark.read.option("lineSep", "\n").text(path)
+            .select("value", F.col("_metadata.file_block_start").alias("block")))
+    first = text.where("block = 0").select("value").first()
+    if first is None:
+        raise ValueError(f"no header in {path}")
+    header = next(csv.reader([first["value"].lstrip("\ufeff").rstrip("\r")]))
+
+    so_far = Window.partitionBy("block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    filled = ~F.col("value").isin("", "\r")
+    # A line begins a record if the quotes before it are even, or odd where the block begins inside quotes.
+    lines = stored(text.withColumn("line", F.monotonically_increasing_id()).withColumn("quotes", quotes)
+                   .withColumn("inside", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+                   .withColumn("begun", F.array(*(F.count(F.when(filled & (F.col("inside") == side), 1)).over(so_far)
+                                                  for side in (0, 1)))))
+    starts, side, before = [], 0, 0
+    for b in lines.groupBy("block").agg(F.sum("quotes").alias("quotes"),
+                                        F.max(F.col("begun")[0]).alias("even"),
+                                        F.max(F.col("begun")[1]).alias("odd")).orderBy("block").collect():
+        starts.append((b["block"], side, before))
+        before += b["odd"] if side else b["even"]
+        side = (side + b["quotes"]) % 2
+    starts = spark.createDataFrame(starts, "block bigint, side int, before bigint")  # a row for each file block
+    lines = (lines.join(starts, "block")
+             .withColumn("open", F.col("inside") != F.col("side"))
+             .withColumn("row_no", F.col("before") + F.get("begun", F.col("side")) - 1))
+    part = F.col("open") | (F.col("quotes") % 2 == 1)
+    joined = (lines.where(part).groupBy("row_no")
+              .agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
+              .select("row_no", F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("value")))
+    records = lines.where(~part & filled).select("row_no", "value").unionByName(joined).where("row_no > 0")
+    schema = ", ".join(f"c{i} string" for i in range(len(header)))
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""), schema, options)
+    return records.select("row_no", fields.alias("f")).select(
+        "row_no", *[F.col(f"f.c{i}").alias(name or f"_c{i}") for i, name in enumerate(header)])
+
+
 def read_visit_csv(spark: SparkSession, paths, columns=PREPARE_COLUMNS,
-                   null_tokens=("",)) -> DataFrame:
+                   null_tokens=("",), row_numbers: bool = False) -> DataFrame:
     """The visit log from headed UTF-8 CSV exports, one file per region.
 
     Columns are bound by header name (an explicit CSV schema would bind by
@@ -142,18 +194,14 @@ def read_visit_csv(spark: SparkSession, paths, columns=PREPARE_COLUMNS,
     becomes null instead of failing the job.  ``region_id`` comes from the
     file name when the file has no such column; ``row_id`` must be a column
     of the file (an unnamed leading index column is accepted as ``row_id``).
-    ``null_tokens`` lists the texts read as null.
+    ``null_tokens`` lists the texts read as null; a number that is NaN is null
+    too.  ``row_numbers`` adds each record's position in its file, ``row_no``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
 
     def one(path):
-        # Each export is read on its own: Spark binds all files of one read to
-        # the first file's header by position, and exports may order columns
-        # differently.
-        df = (spark.read.option("header", "true").option("encoding", "UTF-8")
-              .option("quote", '"').option("escape", '"').option("multiLine", "true")
-              .option("inferSchema", "false").csv(path)
-              .withColumn("_file", F.col("_metadata.file_name")))
+        # Each export has its own header, and exports may order columns differently.
+        df = read_csv_records(spark, path).withColumn("_file", F.lit(path))
         if "row_id" not in df.columns and "_c0" in df.columns:
             df = df.withColumnRenamed("_c0", "row_id")
         return df
@@ -173,6 +221,22 @@ def read_visit_csv(spark: SparkSession, paths, columns=PREPARE_COLUMNS,
         c = F.col(f.name)
         for token in null_tokens:
             c = F.when(c == F.lit(token), F.lit(None)).otherwise(c)
-        return c.try_cast(f.dataType).alias(f.name)
+        c = c.try_cast(f.dataType)
+        return (F.when(~F.isnan(c), c) if f.dataType == T.DoubleType() else c).alias(f.name)
+
+    return raw.select(*(["row_no"] if row_numbers else []), *[typed(f) for f in wanted])
+
 
-    return raw.select([typed(f) for f in wanted])
+def read_region_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """All regional CSV exports of a folder as one typed table.
+
+    ``row_no`` is a record's position in its file.  Fails if a file lacks a
+    column; empty values and NaN are null.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "tn_visit_area_info_*.csv").load(folder)
+    paths = sorted(r["path"] for r in files.select("path").collect())  # a file for each region
+    columns = [f.name for f in VISIT_SCHEMA.fields if f.name != "row_id"]
+    for_each = [read_visit_csv(spark, path, columns, row_numbers=True) for path in paths]
+    if not for_each:
+        raise ValueError(f"no regional exports in {folder}")
+    return reduce(DataFrame.unionByName, for_each).select("region_id", "row_no", *columns[1:])
