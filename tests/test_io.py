@@ -122,3 +122,25 @@ def test_changed_part_file_gives_new_ratings(spark, data_root):
     os.utime(path, (1, 1))
     assert not set(first.inputFiles()) & set(inputs.ratings(spark, data).inputFiles())
     assert first.count()  # the earlier table is still whole
+
+
+def test_csv_records_with_line_breaks_across_file_blocks(spark):
+    import csv
+    import random
+
+    from tripwise.sources.tables import read_csv_records
+
+    rng = random.Random(4)
+    signs = ['a', '"', '\n', ',', ' ', '\r\n', '한', '\n\n', '""']
+    rows = [["".join(rng.choices(signs, k=rng.randrange(9))), str(i)] for i in range(3_000)]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/made_up.csv"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([["text", "id"], *rows])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = read_csv_records(spark, path).orderBy("row_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r["row_no"] for r in read] == list(range(1, len(rows) + 1))
+    assert [[r["text"] or "", r["id"]] for r in read] == rows
