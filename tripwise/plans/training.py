@@ -69,7 +69,7 @@ def bias_model_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_factor_model(spark: SparkSession, data_dir: str,
                      settings: FactorSettings = NOTEBOOK_SETTINGS) -> DataFrame:
-    """The biased factor model per region with the notebook's fixed settings."""
+    """The biased factor model per region with fixed settings."""
     glob, terms = fit_model(inputs.training(spark, data_dir), settings)
     return _model_rows(glob, terms, with_factors=True)
 
@@ -89,7 +89,7 @@ def _grid(spark: SparkSession, rated: DataFrame, grid, k: int) -> DataFrame:
 
 
 def grid_search_trainer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trainer's 16 settings, 3-fold cross-validated on all rated visits."""
+    """A short grid of 16 settings, 3-fold cross-validated on all rated visits."""
     rated = rated_rows(inputs.ratings(spark, data_dir))
     out = _grid(spark, rated, TRAINER_GRID, 3)
     return out.select("region_id", "n_factors", "n_epochs", "lr_all", "reg_all", "mean_rmse",
@@ -97,7 +97,7 @@ def grid_search_trainer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's 96 settings, 5-fold cross-validated."""
+    """A wide grid of 96 settings, 5-fold cross-validated."""
     rated = rated_rows(inputs.ratings(spark, data_dir))
     out = _grid(spark, rated, NOTEBOOK_GRID, 5)
     return out.select("region_id", "n_factors", "n_epochs", "lr_all", "reg_all", "reg_bu", "reg_bi",
@@ -106,7 +106,7 @@ def grid_search_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_regions(spark: SparkSession, ratings: DataFrame, out_dir: str, grid=TRAINER_GRID,
                   k: int = 3) -> DataFrame:
-    """The trainer's job for the regions present in ``ratings``.
+    """Prepare, tune and train the regions present in ``ratings``.
 
     Stores the ratings, tunes over ``grid`` by k-fold cross-validation on
     all rated rows, fits the best setting of each region on its training
@@ -155,7 +155,7 @@ def train_region_models(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def retrain_one_region(spark: SparkSession, data_dir: str, region: str = "F",
                        out_dir: str | None = None, grid=TRAINER_GRID) -> DataFrame:
-    """Rerun the trainer for ``region`` alone.
+    """Train again for ``region`` alone.
 
     ``out_dir`` may hold the models that ``train_region_models`` stored; only
     the partitions of ``region`` are replaced there.
@@ -227,7 +227,7 @@ def train_and_recommend_all(spark: SparkSession, data_dir: str, out_dir: str | N
 def regional_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           grid=NOTEBOOK_GRID, settings: FactorSettings = NOTEBOOK_SETTINGS,
                           cv_folds: int = 10, tune_folds: int = 5) -> DataFrame:
-    """The notebook's whole run for every region, as one report row per region.
+    """The whole run for every region, as one report row per region.
 
     Prepares and stores the ratings; tunes over ``grid`` by ``tune_folds``-fold
     cross-validation; fits ``settings`` on the training split and stores the
