@@ -16,6 +16,7 @@ from tripwise.session import stored
 from tripwise.sources.tables import table_path
 
 MIN_SCORE = 0.5
+LAST_IDS = 1 << 62  # documents without a doc_id are numbered from here
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,20 +25,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     The languages are learned from the documents' own labels.
     """
     model = language_id.fit(docs)
-    found = language_id.identify(docs, model)
+    rest = F.struct(*(name for name in docs.columns if name != "text")).alias("rest")
+    found = language_id.identify(docs.select("text", rest), model)
     return found.where((F.col("detected.lang") != language_id.UNKNOWN)
-                       & (F.col("detected.score") >= MIN_SCORE)).select(*docs.columns)
+                       & (F.col("detected.score") >= MIN_SCORE)).select("text", "rest.*").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group.
 
-    Repeated rows with that doc_id count as copies.  Rows without a doc_id
-    cannot stand for a group and go.
+    Repeated rows with that doc_id count as copies.  A document without a
+    doc_id is known by a hash of its text, behind all that have one.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
+    hashed = F.xxhash64("text").bitwiseAND(F.lit(LAST_IDS - 1)).bitwiseOR(F.lit(LAST_IDS))
+    named = docs.select(F.coalesce("doc_id", hashed).alias("doc_id"), "text", F.struct("*").alias("own"))
+    groups = simhash.near_duplicates(named, shingle=3, max_bits=2)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return named.drop("text").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("own.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

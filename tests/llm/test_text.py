@@ -154,7 +154,9 @@ def test_packing_uses_as_many_sequences_as_plain_best_fit(spark):
             assert placed["sequence_id"].nunique() == _best_fit(lengths, capacity)
     texts = ODD + _random_texts(60, 50)
     pieces = packing.cut_pieces(_docs(spark, texts), BYTE_BPE, capacity=64)
-    rows = packing.pack(pieces, 64).toPandas()
+    clashing = pieces.withColumn("place", F.lit("p")).withColumn("offset", F.lit("o"))
+    rows = packing.pack(clashing, 64).toPandas()
+    assert (rows["place"] == "p").all()
     assert rows["sequence_id"].nunique() == _best_fit(rows["length"], 64)
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 64

@@ -71,10 +71,11 @@ def test_template_of_a_host_is_left_out(spark):
     page = ("<html><body><div class='menu'>Home</div><div id='c'><h2>Title {0}</h2><p>Text  number {0}&amp;more<br>is "
             "here <b>{1}</b></p><p>Share this</p></div><div class='comments'><p>nice {0}</p></div><p>Copyright</p>")
     rows = [(i, f"http://a.org/{i}", page.format(i, "x" * i)) for i in range(40)]
-    odd = [None, "", "<p>one<p>two</", "<article><nav>n</nav>a</article><p>b", "<div>" * 3_000 + "deep", "<a '" * 5_000]
+    odd = [None, "", "<p>one<p>two</", "<article><nav>n</nav>a</article><p>b", "<div>" * 3_000 + "deep", "<a '" * 5_000,
+           "<div class='page has-sidebar'><div class='sidebar'>s</div><main>m</main></div>"]
     rows += [(100 + i, None, h) for i, h in enumerate(odd)] + [(100, None, None)]
     frame = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("host", F.lit(1))
     found = {r["page_id"]: r["text"] for r in html_extract.main_text(frame).collect()}
     assert all(found[i] == f"Title {i}\n\nText number {i}&more is here {'x' * i}".strip() for i in range(40))
-    assert [found[100 + i] for i in range(5)] == ["", "", "one\n\ntwo</", "a", "deep"]
+    assert [found[100 + i] for i in range(5)] == ["", "", "one\n\ntwo</", "a", "deep"] and found[106] == "m"
     assert html_extract.main_text(frame.where("false")).count() == 0

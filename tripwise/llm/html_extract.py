@@ -32,6 +32,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: Names of page layouts, such as "with-sidebar", which tell nothing of the element itself.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no main text, and words in class, id and role that say the same.
 ASIDE = frozenset("head nav footer aside form button dialog menu".split())
@@ -101,7 +103,7 @@ def parse(html: str | None) -> Node:
                     path.pop()
         aside = name in ASIDE or name == "header" and not any(n.tag in MAIN for n in path)
         if not aside and rest and "=" in rest and name not in ("html", "body"):
-            words = re.split(r"[^a-z]+", " ".join(NAMES.findall(rest)).lower())
+            words = re.split(r"[^a-z]+", LAYOUT.sub(" ", " ".join(NAMES.findall(rest))).lower())
             aside = not ASIDE_NAMES.isdisjoint(words)
         node = Node(name, aside)
         path[-1].children.append(node)

@@ -142,9 +142,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Lengths must lie between 1 and ``capacity``.  Equal pieces are taken in the
     order of doc_id and piece, so the result does not depend on partitions.
-    An empty table gives an empty table.
+    Other columns stay, but for older ones of the two names added.  An empty
+    table gives an empty table.
     """
-    pieces = stored(pieces)
+    pieces = stored(pieces.drop("sequence_id", "offset"))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     if any(not 1 <= n <= capacity for n in counts):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
@@ -154,7 +155,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = stored(pieces.repartitionByRange(parts, F.desc("length"), "doc_id", "piece")
                      .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-                     .withColumn("place", F.monotonically_increasing_id()))
+                     .select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("place")))
     # The high bits of the place number the partition, the low 33 bits the row within it.
     held = sorted(ordered.groupBy(F.shiftright("place", 33).alias("part")).count().collect())
     before = dict(zip([r["part"] for r in held], np.cumsum([0] + [r["count"] for r in held]).tolist()))
@@ -165,5 +166,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         row += pd.Series(part).map(before).to_numpy(np.int64)
         return follow_plan(plan.value, row)
 
-    return (ordered.withColumn("at", placed("place"))
-            .select(*pieces.columns, "at.sequence_id", "at.offset"))
+    return ordered.withColumn("at", placed("place")).select("own.*", "at.sequence_id", "at.offset")
