@@ -79,3 +79,12 @@ def test_template_of_a_host_is_left_out(spark):
     assert all(found[i] == f"Title {i}\n\nText number {i}&more is here {'x' * i}".strip() for i in range(40))
     assert [found[100 + i] for i in range(5)] == ["", "", "one\n\ntwo</", "a", "deep"] and found[106] == "m"
     assert html_extract.main_text(frame.where("false")).count() == 0
+
+
+def test_varying_text_decides_on_the_main_part():
+    page = "<body><div><p>{}</p><p>Read our rules</p></div><article>Card {}</article>"
+    assert html_extract.extract([page.format(f"text {i} " * 20, i) for i in range(5)]) == [
+        (f"text {i} " * 20).strip() for i in range(5)]
+    pages = ["<article>" + "".join(f"<p>part {i} {j}</p>" for j in range(i + 1)) + "<p>Read our rules</p></article>"
+             for i in range(6)]
+    assert html_extract.extract(pages) == ["\n\n".join(f"part {i} {j}" for j in range(i + 1)) for i in range(6)]

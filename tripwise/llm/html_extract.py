@@ -2,10 +2,11 @@
 
 Pages of one host share a template.  Their trees are aligned by simple tree
 matching, which finds the largest common ordered tree: text that is the same
-on most of the aligned pages belongs to the template, and text that varies
-fills a slot.  The part of the tree that holds most of the varying text is the
-article.  Menus, adverts, forms and the like can vary too, so they are left
-out by what their elements are called.
+on most of the different pages belongs to the template, wherever it stands,
+and text that varies fills a slot.  The part of the tree that holds most of the
+varying text is the article; text inside ``article`` and ``main`` elements
+counts more, but does not decide alone.  Menus, adverts, forms and the like can
+vary too, so they are left out by what their elements are called.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 PAGES = 32  # pages of a host that are aligned with each other
 DEPTH = 150  # deeper elements become children of the one at this depth
+HINT = 4  # weight of text inside ``article`` and ``main``
+SAME = 4  # score of equal texts in an alignment, so that they are paired before others
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -28,7 +31,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]{0,4000}+\"|'[^']{0,4000}+')*+)>"
     r"|<(/?)([a-zA-Z][\w:-]*+)([^<>]*+)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w:-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -41,19 +44,22 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb b
                         "cookies dialog disqus footer menu modal nav navbar navigation newsletter notice popup promo "
                         "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN = frozenset(("article", "main"))
-GROUPS = MAIN | frozenset("#root html body div section center table tbody tr td header".split())
+GROUPS = MAIN | frozenset("#root html body div section center table tbody tr td header form".split())
 #: An opening tag closes an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Node:
-    """An element with its block-level children; a text is a node without children."""
+    """An element with its block-level children; a text is a node without children.
 
-    __slots__ = ("tag", "aside", "children", "text")
+    ``aside`` elements hold no main text; ``named`` ones are only called so.
+    """
+
+    __slots__ = ("tag", "aside", "named", "children", "text")
 
-    def __init__(self, tag: str, aside: bool = False, text: str = ""):
-        self.tag, self.aside, self.text = tag, aside, text
+    def __init__(self, tag: str, aside: bool = False, named: bool = False, text: str = ""):
+        self.tag, self.aside, self.named, self.text = tag, aside, named, text
         self.children: list[Node] = []
 
 
@@ -61,6 +67,7 @@ def parse(html: str | None) -> Node:
     """Tree of a page's block-level elements and texts; any markup is accepted."""
     root = Node("#root")
     path, run = [root], []
+    opened: Counter[str] = Counter()
 
     def end_text():
         if run:
@@ -70,11 +77,10 @@ def parse(html: str | None) -> Node:
                 path[-1].children.append(Node("#text", text=text))
             run.clear()
 
-    def close(tags):
-        for i in range(len(path) - 1, 0, -1):
-            if path[i].tag in tags:
-                del path[i:]
-                return
+    def pop() -> str:
+        tag = path.pop().tag
+        opened[tag] -= 1
+        return tag
 
     html = html or ""
     at = 0
@@ -92,57 +98,74 @@ def parse(html: str | None) -> Node:
             continue
         end_text()
         if slash:
-            close((name,))
+            while opened[name] and pop() != name:
+                pass
             continue
         if path[-1].tag == "p":
-            path.pop()
+            pop()
         if name in CLOSES and path[-1].tag != "ul":
             if path[-1].tag in CLOSES[name]:
-                path.pop()
+                pop()
                 if name == "tr" and path[-1].tag == "tr":
-                    path.pop()
-        aside = name in ASIDE or name == "header" and not any(n.tag in MAIN for n in path)
+                    pop()
+        aside = name in ASIDE or name == "header" and not any(opened[tag] for tag in MAIN)
+        named = name == "form"
         if not aside and rest and "=" in rest and name not in ("html", "body"):
             words = re.split(r"[^a-z]+", LAYOUT.sub(" ", " ".join(NAMES.findall(rest))).lower())
-            aside = not ASIDE_NAMES.isdisjoint(words)
-        node = Node(name, aside)
+            aside = named = not ASIDE_NAMES.isdisjoint(words)
+        node = Node(name, aside, named)
         path[-1].children.append(node)
         if name not in VOID and not rest.endswith("/") and len(path) < DEPTH:
             path.append(node)
+            opened[name] += 1
     run.append(html[at:])
     end_text()
     return root
 
 
-def match_trees(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> None:
-    """Simple tree matching: append the matched nodes of two trees whose roots are alike."""
-    pairs.append((a, b))
-    left, right = a.children, b.children
-    if not left or not right:
-        return
-    if [n.tag for n in left] == [n.tag for n in right]:
-        chosen = zip(left, right)
-    else:
-        best = [[0] * (len(right) + 1)]
-        for x in left:
-            above, row = best[-1], [0]
-            for j, y in enumerate(right):
-                score = max(above[j + 1], row[j])
-                if x.tag == y.tag:
-                    score = max(score, above[j] + 1 + _common(x, y))
-                row.append(score)
-            best.append(row)
-        chosen, i, j = [], len(left), len(right)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                chosen.append((left[i], right[j]))
-    for x, y in chosen:
-        match_trees(x, y, pairs)
+def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching: the matched nodes of two trees whose roots are alike."""
+    pairs = [(a, b)]
+    for a, b in pairs:
+        left, right = a.children, b.children
+        if left and right:
+            pairs += _match_children(left, right)
+    return pairs
+
+
+def _match_children(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:
+    own, other = [_label(n) for n in left], [_label(n) for n in right]
+    shared = set(own) & set(other) - {None}
+    if [n.tag for n in left] == [n.tag for n in right] and all(
+            x == y for x, y in zip(own, other) if x in shared or y in shared):
+        return list(zip(left, right))
+    best = [[0] * (len(right) + 1)]
+    for x, text in zip(left, own):
+        above, row = best[-1], [0]
+        for j, y in enumerate(right):
+            score = max(above[j + 1], row[j])
+            if x.tag == y.tag:
+                same = SAME if text in shared and text == other[j] else _common(x, y)
+                score = max(score, above[j] + 1 + same)
+            row.append(score)
+        best.append(row)
+    chosen, i, j = [], len(left), len(right)
+    while i and j:
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            chosen.append((left[i], right[j]))
+    return chosen
+
+
+def _label(node: Node) -> str | None:
+    """The text of a text, or of an element that holds nothing else."""
+    if len(node.children) == 1:
+        node = node.children[0]
+    return node.text or None
 
 
 def _common(a: Node, b: Node) -> int:
@@ -154,78 +177,82 @@ def _common(a: Node, b: Node) -> int:
     return (Counter(n.tag for n in a.children) & Counter(n.tag for n in b.children)).total()
 
 
-def _varying(node: Node, fixed: set[int], sizes: dict[int, int]) -> int:
-    """Characters of varying text in a tree, noted for each of its nodes."""
-    if node.aside:
-        total = 0
-    elif node.tag == "#text":
-        total = 0 if id(node) in fixed else len(node.text)
-    else:
-        total = sum(_varying(n, fixed, sizes) for n in node.children)
-    sizes[id(node)] = total
-    return total
-
-
-def _marked(node: Node) -> list[Node]:
-    """The outermost ``article`` and ``main`` elements that have text."""
-    if node.aside:
-        return []
-    if node.tag in MAIN:
-        return [node] if _blocks(node, set()) else []
-    return [found for n in node.children for found in _marked(n)]
-
-
-def _region(page: Node, fixed: set[int]) -> Node:
-    """A page's only ``article`` or ``main`` element, or the deepest group with most of its varying text."""
-    marked = _marked(page)
-    if len(marked) == 1:
-        return marked[0]
-    sizes: dict[int, int] = {}
-    _varying(page, fixed, sizes)
+def _varying(page: Node, drop: set[int]) -> tuple[dict[int, int], list[Node]]:
+    """Weight of the varying text in each node outside ``drop``, and the nodes only called aside."""
+    nodes, sizes, named = [(page, 1)], {}, []
+    for node, weight in nodes:
+        if id(node) in drop or node.aside and not node.named:
+            continue
+        if node.named:
+            named.append(node)
+        if node.tag in MAIN:
+            weight = HINT
+        sizes[id(node)] = weight * len(node.text)
+        nodes += [(n, weight) for n in node.children]
+    for node, _ in reversed(nodes):
+        if id(node) in sizes:
+            sizes[id(node)] += sum(sizes.get(id(n), 0) for n in node.children)
+    return sizes, named
+
+
+def _without_asides(page: Node, fixed: set[int]) -> set[int]:
+    """``fixed`` and the elements called aside."""
+    return fixed.union(id(n) for n in _varying(page, fixed)[1])
+
+
+def _region(page: Node, drop: set[int]) -> Node:
+    """The deepest group with most of a page's varying text, but no part of an ``article`` or ``main``."""
+    sizes, _ = _varying(page, drop)
     node = page
     while node.tag not in MAIN:
-        inner = max((n for n in node.children if n.tag in GROUPS), key=lambda n: sizes[id(n)], default=None)
-        if inner is None or 2 * sizes[id(inner)] <= sizes[id(node)]:
+        inner = max((n for n in node.children if n.tag in GROUPS), key=lambda n: sizes.get(id(n), 0), default=None)
+        if inner is None or 2 * sizes.get(id(inner), 0) <= sizes[id(node)]:
             break
         node = inner
     return node
 
 
 def _blocks(node: Node, drop: set[int]) -> list[str]:
-    if node.aside or id(node) in drop:
-        return []
-    return [node.text] if node.tag == "#text" else [t for n in node.children for t in _blocks(n, drop)]
+    texts, waiting = [], [node]
+    while waiting:
+        node = waiting.pop()
+        if id(node) in drop or node.aside and not node.named:
+            continue
+        if node.text:
+            texts.append(node.text)
+        waiting += reversed(node.children)
+    return texts
 
 
 def extract(pages: list[str | None]) -> list[str]:
     """Main text of each of some pages of one host.
 
     Text is part of the template if most of at least three different pages
-    have it in the same place.  Inside an ``article`` or ``main`` element
-    nothing is dropped for being repeated.
+    have it in the same place.
     """
-    trees = [parse(html) for html in pages]
-    alike: dict[int, list[Node]] = {}
-    kinds: dict[str, Node] = {}
-    for html, tree in zip(pages, trees):
-        kinds.setdefault(html or "", tree)
-    model = max(kinds.values(), key=lambda t: len(t.children), default=None)
+    trees = {html: parse(html) for html in dict.fromkeys(pages)}
+    kinds: dict[str | None, Node] = {}
+    kind = {}
+    for html, tree in trees.items():
+        kind[html] = html
+        kinds.setdefault(kind[html], tree)
     fixed: set[int] = set()
     if len(kinds) > 2:
-        for tree in trees:
-            pairs: list[tuple[Node, Node]] = []
-            match_trees(model, tree, pairs)
-            for own, other in pairs:
-                if own.tag == "#text":
-                    alike.setdefault(id(own), []).append(other)
+        model = max(kinds.values(), key=lambda t: len(t.children))
+        alike: dict[int, list[tuple[Node, str | None]]] = {}
+        for html, tree in trees.items():
+            for own, other in match_trees(model, tree):
+                if own.text:
+                    alike.setdefault(id(own), []).append((other, id(kinds[kind[html]])))
         for nodes in alike.values():
-            texts = Counter(n.text for n in nodes)
-            fixed.update(id(n) for n in nodes if texts[n.text] > max(2, len(nodes) / 2))
-    out = []
-    for tree in trees:
-        region = _region(tree, fixed)
-        out.append("\n\n".join(_blocks(region, set() if region.tag in MAIN else fixed)))
-    return out
+            texts = Counter(text for text, _ in {(n.text, page) for n, page in nodes})
+            most = max(2, len({page for _, page in nodes}) / 2)
+            fixed.update(id(n) for n, _ in nodes if texts[n.text] > most)
+    found = {}
+    for html, tree in trees.items():
+        drop = _without_asides(tree, fixed)
+        found[html] = "\n\n".join(_blocks(_region(tree, drop), drop))
+    return [found[html] for html in pages]
 
 
 def _host(url: str | None) -> str:
