@@ -88,3 +88,13 @@ def test_varying_text_decides_on_the_main_part():
     pages = ["<article>" + "".join(f"<p>part {i} {j}</p>" for j in range(i + 1)) + "<p>Read our rules</p></article>"
              for i in range(6)]
     assert html_extract.extract(pages) == ["\n\n".join(f"part {i} {j}" for j in range(i + 1)) for i in range(6)]
+
+
+def test_copies_are_no_evidence_and_no_page_is_left_alone(spark):
+    page = "<div><p>text {0} {0}</p></div><p>Copyright</p><script>{1}</script>"
+    pages = [page.format(max(0, i - 20), i) for i in range(24)]
+    assert html_extract.extract(pages) == [f"text {max(0, i - 20)} {max(0, i - 20)}" for i in range(24)]
+    for n in (33, 200):
+        rows = [(i, f"http://a.org/{i}", page.format(i, i)) for i in range(n)]
+        found = html_extract.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+        assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"text {i} {i}" for i in range(n)}

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGES = 32  # pages of a host that are aligned with each other
+PAGES = 32  # different pages of a host that are aligned with each other, at least where it has them
+ROWS = 1_000  # pages, most of them copies, after which a window is cut
 DEPTH = 150  # deeper elements become children of the one at this depth
 HINT = 4  # weight of text inside ``article`` and ``main``
 SAME = 4  # score of equal texts in an alignment, so that they are paired before others
@@ -32,6 +33,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*+)([^<>]*+)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"(?<![\w:-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)|<[^>]*>|\s+"
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -228,18 +230,19 @@ def extract(pages: list[str | None]) -> list[str]:
     """Main text of each of some pages of one host.
 
     Text is part of the template if most of at least three different pages
-    have it in the same place.
+    have it in the same place.  Pages that differ only in their markup, or in
+    adverts and the like, are copies and count as one.
     """
     trees = {html: parse(html) for html in dict.fromkeys(pages)}
-    kinds: dict[str | None, Node] = {}
+    kinds: dict[tuple[str, ...], Node] = {}
     kind = {}
     for html, tree in trees.items():
-        kind[html] = html
+        kind[html] = tuple(_blocks(tree, _without_asides(tree, set())))
         kinds.setdefault(kind[html], tree)
     fixed: set[int] = set()
     if len(kinds) > 2:
         model = max(kinds.values(), key=lambda t: len(t.children))
-        alike: dict[int, list[tuple[Node, str | None]]] = {}
+        alike: dict[int, list[tuple[Node, tuple[str, ...]]]] = {}
         for html, tree in trees.items():
             for own, other in match_trees(model, tree):
                 if own.text:
@@ -265,23 +268,35 @@ def _host(url: str | None) -> str:
 def main_text(pages: DataFrame, size: int = PAGES) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
-    Pages are ordered by host and aligned with up to ``size`` neighbours of the
-    same host.  The order is cut anywhere, also within a host, so a host of any
-    size is spread over many tasks.  Pages without a valid URL form a host of
-    their own.  A null or empty page, and one without main text, has an empty
-    text.
+    The pages of a host are dealt evenly into windows with about ``size`` to
+    twice as many different pages each, which are aligned with each other; a
+    host with fewer is one window.  So a host of any size is spread over many
+    tasks.  Pages without a valid URL form a host of their own.  A null or
+    empty page, and one without main text, has an empty text.
     """
     host = F.pandas_udf(lambda urls: urls.map(_host), "string")
 
     def texts(batches):
-        for batch in batches:
-            for _, own in batch.groupby("host", sort=False):
-                for at in range(0, len(own), size):
-                    some = own.iloc[at:at + size]
-                    yield some[["page_id", "url"]].assign(text=extract(some["html"].tolist()))
+        def done(rows):
+            return rows[["page_id", "url"]].assign(text=extract(rows["html"].tolist()))
 
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            *whole, held = [own for _, own in rows.groupby(["host", "window"], sort=False)] or [None]
+            yield from map(done, whole)
+            while held is not None and len(held) >= 2 * ROWS:
+                yield done(held.iloc[:ROWS])
+                held = held.iloc[ROWS:]
+        if held is not None:
+            yield done(held)
+
+    pages = pages.select("page_id", "url", "html", host("url").alias("host"))
+    seen = F.xxhash64(F.regexp_replace("html", UNSEEN, ""))
+    windows = F.floor(F.approx_count_distinct(seen) / size).cast("int")
+    large = pages.groupBy("host").agg(windows.alias("windows")).where("windows > 1")
     parts = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    order = ["host", F.xxhash64("page_id", "url")]
-    return (pages.select("page_id", "url", "html", host("url").alias("host"))
-            .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    dealt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("windows", F.lit(1)))
+    return (pages.join(F.broadcast(large), "host", "left").withColumn("window", dealt).drop("windows")
+            .repartition(parts, "host", "window").sortWithinPartitions("host", "window")
             .mapInPandas(texts, "page_id bigint, url string, text string"))
