@@ -98,3 +98,10 @@ def test_copies_are_no_evidence_and_no_page_is_left_alone(spark):
         rows = [(i, f"http://a.org/{i}", page.format(i, i)) for i in range(n)]
         found = html_extract.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
         assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"text {i} {i}" for i in range(n)}
+
+
+def test_main_text_is_kept_whatever_its_element_is_called():
+    for name in ("post category-social", "elementor-widget", "widget"):
+        for tag in ("article", "div"):
+            page = f"<{tag} class='{name}'><p>the text</p><div class='ad'>buy</div></{tag}><div class='share'>x</div>"
+            assert html_extract.extract([page]) == ["the text"]

@@ -37,14 +37,17 @@ UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)|<[^>]*>|\s+"
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-#: Names of page layouts, such as "with-sidebar", which tell nothing of the element itself.
-LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no main text, and words in class, id and role that say the same.
+#: Elements that hold no main text, and whole names in class, id and role that say the same.
 ASIDE = frozenset("head nav footer aside form button dialog menu".split())
-ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie "
-                        "cookies dialog disqus footer menu modal nav navbar navigation newsletter notice popup promo "
-                        "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+ASIDE_NAMES = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies dialog disqus "
+    "footer menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar social "
+    "sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area cookie-banner "
+    "cookie-consent cookie-notice disqus_thread main-menu main-nav main-navigation nav-links nav-menu page-footer "
+    "post-comments post-navigation related-articles related-posts search-form share-buttons share-links site-footer "
+    "site-navigation social-icons social-links social-share widget-area".split())
 MAIN = frozenset(("article", "main"))
 GROUPS = MAIN | frozenset("#root html body div section center table tbody tr td header form".split())
 #: An opening tag closes an open element of these kinds.
@@ -113,7 +116,7 @@ def parse(html: str | None) -> Node:
         aside = name in ASIDE or name == "header" and not any(opened[tag] for tag in MAIN)
         named = name == "form"
         if not aside and rest and "=" in rest and name not in ("html", "body"):
-            words = re.split(r"[^a-z]+", LAYOUT.sub(" ", " ".join(NAMES.findall(rest))).lower())
+            words = " ".join(n.strip("\"'") for n in NAMES.findall(rest)).lower().split()
             aside = named = not ASIDE_NAMES.isdisjoint(words)
         node = Node(name, aside, named)
         path[-1].children.append(node)
@@ -198,8 +201,9 @@ def _varying(page: Node, drop: set[int]) -> tuple[dict[int, int], list[Node]]:
 
 
 def _without_asides(page: Node, fixed: set[int]) -> set[int]:
-    """``fixed`` and the elements called aside."""
-    return fixed.union(id(n) for n in _varying(page, fixed)[1])
+    """``fixed`` and the elements called aside, save those with most of the page's varying text."""
+    sizes, named = _varying(page, fixed)
+    return fixed.union(id(n) for n in named if 2 * sizes[id(n)] <= sizes[id(page)])
 
 
 def _region(page: Node, drop: set[int]) -> Node:
