@@ -105,3 +105,9 @@ def test_main_text_is_kept_whatever_its_element_is_called():
         for tag in ("article", "div"):
             page = f"<{tag} class='{name}'><p>the text</p><div class='ad'>buy</div></{tag}><div class='share'>x</div>"
             assert html_extract.extract([page]) == ["the text"]
+
+
+def test_deep_elements_and_long_attributes():
+    deep = "<div><article>" + "<div>" * 5_000 + "a" + "</div>" * 5_000 + "b</article></div>"
+    long = "<p title='" + "x > y < z " * 1_000 + "'>c</p>"
+    assert html_extract.extract([deep, long]) == ["a\n\nb", "c"]

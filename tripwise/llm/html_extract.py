@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 PAGES = 32  # different pages of a host that are aligned with each other, at least where it has them
 ROWS = 1_000  # pages, most of them copies, after which a window is cut
-DEPTH = 150  # deeper elements become children of the one at this depth
 HINT = 4  # weight of text inside ``article`` and ``main``
 SAME = 4  # score of equal texts in an alignment, so that they are paired before others
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]{0,4000}+\"|'[^']{0,4000}+')*+)>"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][\w:-]*+)([^<>]*+)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"(?<![\w:-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -120,7 +119,7 @@ def parse(html: str | None) -> Node:
             aside = named = not ASIDE_NAMES.isdisjoint(words)
         node = Node(name, aside, named)
         path[-1].children.append(node)
-        if name not in VOID and not rest.endswith("/") and len(path) < DEPTH:
+        if name not in VOID and not rest.endswith("/"):
             path.append(node)
             opened[name] += 1
     run.append(html[at:])
