@@ -38,7 +38,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         group = low
     for rows in (2_000, 5):  # with short lists, blocks are compared across tasks
         monkeypatch.setattr(embedding_dedup, "LIST_ROWS", rows)
-        found = embedding_dedup.near_duplicates(_frame(spark, points), recall=0.99999)
+        found = embedding_dedup.near_duplicates(_frame(spark, points))
         found = found.toPandas().set_index("vec_id").sort_index()
         assert found["n_links"][:len(points)].tolist() == linked.sum(axis=1).tolist()
         assert found["component_id"][:len(points)].tolist() == group.tolist()
@@ -46,6 +46,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert embedding_dedup.near_duplicates(_frame(spark, points).where("false")).count() == 0
 
 
+def test_codes_rule_out_no_link():
+    rng = np.random.default_rng(3)
+    for size in (1, 3, 64, 600):
+        points = rng.standard_normal((40, size))
+        away = rng.standard_normal((40, size))
+        away -= (away * points).sum(axis=1, keepdims=True) / (points ** 2).sum(axis=1, keepdims=True) * points
+        scale = np.linalg.norm(points, axis=1, keepdims=True) / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+        both = np.vstack([points, points + (size > 1) * np.tan(np.arccos(0.9301)) * scale * away])
+        both /= np.linalg.norm(both, axis=1, keepdims=True)
+        _, slack = codes = embedding_dedup.encode(both)
+        directions = embedding_dedup.decode(codes[0], size)
+        rows = np.arange(80)
+        near = np.vstack([n for _, n in embedding_dedup.possible_pairs(directions, slack, rows, rows, 0.93)])
+        assert near[both @ both.T >= 0.93].all()
+        assert size < 64 or near.sum() < 400
+
+
 def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     points = _vectors(3_000)
     vectors = _frame(spark, points)

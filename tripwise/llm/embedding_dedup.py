@@ -1,21 +1,21 @@
 """Near-duplicate embeddings by randomised-rotation binary codes.
 
-Every vector is rotated at random and keeps the signs of its coordinates as a
-binary code, together with a correction factor: the inner product of the
-rotated unit vector and its code.  With the factor, a code gives an unbiased
-estimate of the cosine to any other vector and a bound on its error.  Pairs
-whose upper bound misses the threshold are dropped; all others are computed
-again from the original vectors, so that no reported link is an estimate.
-
-Pairs are only looked at if they agree in all bits of one of many random
-selections of code bits.  The number of bits grows with the table, which keeps
-the lists short, and the number of selections follows from the recall asked
-for, so that the share of links found is the same at every size.
+Every vector is rotated at random several times and keeps the signs of its
+coordinates as a binary code.  Turned back, the code is a direction near the
+vector; the angle between them is stored beside the code as its correction.
+Angles obey the triangle inequality, so two codes and their corrections bound
+the angle of the vectors from below.  Pairs that the bound rules out are
+dropped; only vectors of the other pairs are fetched and computed exactly.
+
+Pairs are found without loss: vectors belong to the block of their nearest
+pivot, and a vector meets another block unless its angle to that pivot exceeds
+the block's radius by more than the threshold's angle.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -27,143 +27,180 @@ from tripwise.llm.vectors import matrix, usable
 from tripwise.operators.components import connected_components
 from tripwise.session import stored
 
-CODE_BITS = 512
+CODE_BITS = 512  # at least, and four for each dimension
 SEED = 7
-ERROR = 4.0  # standard deviations of the estimate within its bounds
-LIST_ROWS = 2_000  # rows of a list that one task compares with each other
-TASK_ROWS = 20_000
+LIST_ROWS = 50_000  # vectors of a block at most
+CELLS = 4_000_000  # pairs computed at once
+ROUNDING = 1e-5
 
 
 @cache
 def rotations(dim: int) -> np.ndarray:
-    """Random orthogonal matrices side by side, for codes of at least ``CODE_BITS`` bits."""
+    """Random orthogonal matrices side by side, a column for each bit of a code."""
     rng = np.random.default_rng(SEED)
-    return np.hstack([np.linalg.qr(rng.standard_normal((dim, dim)))[0] for _ in range(-(-CODE_BITS // dim))])
+    return np.hstack([np.linalg.qr(rng.standard_normal((dim, dim)))[0] for _ in range(max(4, -(-CODE_BITS // dim)))])
 
 
-def selections(rows: int, threshold: float, recall: float) -> np.ndarray:
-    """Code bits of each key: ``(keys, bits)`` for lists of about ``rows`` vectors.
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
-    Two vectors agree in a bit with probability 1 - angle / pi.
-    """
-    bits = min(40, max(6, math.ceil(math.log2(max(2, rows))) + 2))
-    agree = (1 - math.acos(threshold) / math.pi) ** bits
-    keys = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
-    rng = np.random.default_rng(SEED + 1)
-    return np.array([rng.choice(CODE_BITS, bits, replace=False) for _ in range(keys)])
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed codes of unit vectors, and the angle of each vector to the direction of its code."""
+    codes = np.packbits(vectors @ rotations(vectors.shape[1]) > 0, axis=1)
+    return codes, _angles((decode(codes, vectors.shape[1]) * vectors).sum(axis=1))
 
 
-def code_keys(codes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Keys of packed codes, one for each selection of bits."""
-    bits = np.unpackbits(codes, axis=1)
-    weights = np.int64(1) << np.arange(chosen.shape[1])
-    return np.stack([bits[:, own].astype(np.int64) @ weights for own in chosen], axis=1)
+def decode(codes: np.ndarray, dim: int) -> np.ndarray:
+    """Unit vectors in the direction of packed codes."""
+    turned = rotations(dim)
+    signs = np.unpackbits(codes, axis=1, count=turned.shape[1]) * 2.0 - 1
+    return _unit(signs @ turned.T)
 
 
-def compare_lists(rows: pd.DataFrame, chosen: np.ndarray, threshold: float) -> pd.DataFrame:
-    """Links within lists of vectors: ``(node, links, root)``.
+def possible_pairs(directions: np.ndarray, slack: np.ndarray, left: np.ndarray, right: np.ndarray,
+                   threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some rows of ``left`` at a time, and which of ``right`` may reach the threshold with each.
 
-    ``rows`` has ``list`` (number), ``key`` (selection), ``side``, ``across``,
-    ``node``, ``copies``, ``code`` and ``embedding``.  Lists marked ``across``
-    compare only different sides.  A pair counts in the first selection that
-    its codes share, so that it counts once over all lists.
+    A pair is possible if its codes are at most as far apart as both slacks and
+    the threshold's angle together.  The cosine of that sum is a product of
+    two factors for each side, so it is part of the same matrix product.
     """
-    rows = rows.sort_values(["list", "side", "node"], ignore_index=True)
-    lists, side = rows["list"].to_numpy(), rows["side"].to_numpy()
-    across, selection = rows["across"].to_numpy(), rows["key"].to_numpy()
-    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    exact = matrix(rows["embedding"])
-    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
-    keys = code_keys(np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1), chosen)
-    dim = exact.shape[1]
-    turned = exact @ rotations(dim)[:, :dim]
-    signs = np.where(turned > 0, 1.0, -1.0) / math.sqrt(dim)
-    factor = (signs * turned).sum(axis=1)
-    bound = ERROR * np.sqrt(np.maximum(0, 1 - factor ** 2)) / factor / math.sqrt(max(1, dim - 1))
-
-    links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    left, right = [], []
-    first = np.arange(len(rows))
-    for step in range(1, len(rows)):
-        first = first[first + step < len(rows)]
-        first = first[lists[first] == lists[first + step]]
-        if not len(first):
-            break
-        a = first[~across[first] | (side[first] != side[first + step])]
-        b = a + step
-        estimate = np.einsum("ij,ij->i", signs[a], turned[b]) / factor[a]
-        near = estimate + bound[a] >= threshold
-        a, b = a[near], b[near]
-        near = np.einsum("ij,ij->i", exact[a], exact[b]) >= threshold
-        a, b = a[near], b[near]
-        near = (keys[a] == keys[b]).argmax(axis=1) == selection[a]
-        a, b = a[near], b[near]
-        links[a] += copies[b]
-        links[b] += copies[a]
-        left.append(a)
-        right.append(b)
-    if left:
-        a, b = np.concatenate(left), np.concatenate(right)
+    angle = math.acos(threshold)
+    wide = slack > (math.pi - angle) / 2  # the sum could exceed a half turn
+    one = np.column_stack([directions, -np.cos(slack + angle), np.sin(slack + angle)]).astype(np.float32)
+    two = np.column_stack([directions, np.cos(slack), np.sin(slack)]).astype(np.float32)[right].T
+    for some in _slices(left, len(right)):
+        yield some, (one[some] @ two >= -ROUNDING) | wide[some][:, None] | wide[right]
+
+
+def _slices(rows: np.ndarray, columns: int) -> Iterator[np.ndarray]:
+    step = max(1, CELLS // max(1, columns))
+    for at in range(0, len(rows), step):
+        yield rows[at:at + step]
+
+
+def _sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a list's two blocks; a block that meets itself is on both sides."""
+    return (np.flatnonzero(rows["block"] == rows["low"]), np.flatnonzero(rows["block"] == rows["high"]))
+
+
+def open_vectors(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Those rows of a list, with ``code`` and ``slack``, whose codes leave at least one pair open."""
+    left, right = _sides(rows)
+    needed = np.zeros(len(rows), bool)
+    if len(left) and len(right):
+        codes = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
+        directions = decode(codes, int(rows["dim"].iloc[0]))
+        for some, near in possible_pairs(directions, rows["slack"].to_numpy(), left, right, threshold):
+            near &= some[:, None] != right
+            needed[some] |= near.any(axis=1)
+            needed[right] |= near.any(axis=0)
+    return rows.loc[needed, ["low", "high", "block", "node"]]
+
+
+def compare_list(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links within a list of vectors, computed exactly: ``(node, links, root)``."""
+    left, right = _sides(rows)
+    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy(np.float64)
+    exact = _unit(matrix(rows["embedding"]))
+    links, root = np.zeros(len(rows)), np.arange(len(rows))
+    same = rows["low"].iloc[0] == rows["high"].iloc[0]
+    for some in _slices(left, len(right)):
+        near = exact[some] @ exact[right].T >= threshold
+        if same:
+            near &= some[:, None] < right
+        links[some] += near @ copies[right]
+        links[right] += copies[some] @ near
+        a, b = np.nonzero(near)
+        a, b = some[a], right[b]
         while len(a):
-            low = np.minimum(root[a], root[b])
-            if (root[a] == low).all() and (root[b] == low).all():
-                break
-            np.minimum.at(root, a, low)
-            np.minimum.at(root, b, low)
-            root = root[root]
-    some = links > 0
-    return pd.DataFrame({"node": node[some], "links": links[some], "root": node[root[some]]})
+            a, b = root[a], root[b]
+            a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+            np.minimum.at(root, b, a)
+            while (root != root[root]).any():
+                root = root[root]
+    found = links > 0
+    return pd.DataFrame({"node": node[found], "links": links[found].astype(np.int64), "root": node[root[found]]})
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.995) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors(vec_id, embedding, label)``.
 
     Vectors of the same label and length are linked if their cosine is at least
-    ``threshold``.  Copies are collapsed first and counted as links.  A row
-    whose label or vector is null, or whose vector is zero or not finite, has
-    no links and is its own component.  ``recall`` is the expected share of
-    links found among those right at the threshold; closer pairs are found
-    more surely.
+    ``threshold``; every such pair is found.  Copies are collapsed first and
+    counted as links.  A row whose label or vector is null, or whose vector is
+    zero or not finite, has no links and is its own component.
     """
     vectors = vectors.select("vec_id", "embedding", "label")
     valid = vectors.where(F.col("label").isNotNull() & usable(F.col("embedding")))
     unique = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
 
-    def encode(columns: pd.Series) -> pd.Series:
-        out = np.empty(len(columns), object)
-        for dim, own in columns.groupby(columns.map(len)):
-            bits = matrix(own) @ rotations(dim)[:, :CODE_BITS] > 0
-            out[columns.index.get_indexer(own.index)] = [r.tobytes() for r in np.packbits(bits, axis=1)]
-        return pd.Series(out)
-
-    unique = stored(unique.withColumn("code", F.pandas_udf(encode, "binary")("embedding")))
-    largest = unique.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    chosen = selections(largest, threshold, recall)
-
-    def keyed(codes: pd.Series) -> pd.Series:
-        return pd.Series(list(code_keys(np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1), chosen)))
-
-    keys = unique.select("node", "label", F.size("embedding").alias("dim"),
-                         F.posexplode(F.pandas_udf(keyed, "array<bigint>")("code")).alias("key", "bits"))
-    place = ["label", "dim", "key", "bits"]
-    shared = keys.groupBy(place).agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / LIST_ROWS).cast("int")
-    parts = (keys.join(shared, place)
-             .withColumn("blocks", blocks)
-             .withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("list", F.xxhash64(*place, F.least("side", "other"), F.greatest("side", "other"))))
-    # A list of two blocks holds both; a block alone is compared within itself.
-    parts = stored(parts.select("node", "key", "side", "list", "dim"))
-    tasks = max(1, -(-parts.count() // TASK_ROWS))
-    both = parts.groupBy("list").agg((F.min("side") != F.max("side")).alias("across"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return compare_lists(rows, chosen, threshold)
-
-    found = stored(parts.join(both, "list").join(unique.select("node", "copies", "code", "embedding"), "node")
-                   .withColumn("task", F.struct("dim", F.pmod(F.col("list"), F.lit(tasks))))
-                   .groupBy("task").applyInPandas(compare, "node bigint, links bigint, root bigint"))
+    def codes(column: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"code": None, "slack": 0.0}, index=column.index)
+        for _, own in column.groupby(column.map(len)):
+            packed, slack = encode(_unit(matrix(own)))
+            out.loc[own.index, "code"] = pd.Series([r.tobytes() for r in packed], own.index)
+            out.loc[own.index, "slack"] = slack
+        return out
+
+    unique = stored(unique.withColumn("dim", F.size("embedding")).withColumn(
+        "own", F.pandas_udf(codes, "code binary, slack double")("embedding")).select("*", "own.*").drop("own"))
+    group = ["label", "dim"]
+    largest = unique.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    rows = min(LIST_ROWS, max(1_000, largest // 4))
+    # About one pivot for each block, and at least one for each label and length.
+    first = unique.groupBy(group).agg(F.min_by("embedding", "node").alias("embedding"))
+    sampled = unique.where(F.pmod(F.xxhash64("node"), F.lit(rows)) == 0).select(*group, "embedding")
+    pivots, count = {}, 0
+    for key, own in first.unionByName(sampled).toPandas().groupby(group):
+        pivots[key] = count, _unit(matrix(own["embedding"]))
+        count += len(own)
+    pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
+
+    def to_pivots(label: pd.Series, embedding: pd.Series) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Positions of some vectors, the number of their first pivot and their angles to all their pivots."""
+        for key, at in label.groupby([label.to_numpy(), embedding.map(len).to_numpy()]).indices.items():
+            start, own = pivots.value[key]
+            for some in _slices(at, len(own)):
+                yield some, start, _angles(_unit(matrix(embedding.iloc[some])) @ own.T)
+
+    def nearest(label: pd.Series, embedding: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"pivot": 0, "angle": 0.0}, index=label.index)
+        for at, start, angles in to_pivots(label, embedding):
+            out.iloc[at, 0], out.iloc[at, 1] = start + angles.argmin(axis=1), angles.min(axis=1)
+        return out
+
+    homes = unique.select(F.pandas_udf(nearest, "pivot int, angle double")("label", "embedding").alias("home"))
+    radius, parts = np.full(count, -math.inf), np.zeros(count, np.int64)
+    for r in homes.groupBy("home.pivot").agg(F.max("home.angle").alias("radius"), F.count("*").alias("n")).collect():
+        radius[r["pivot"]], parts[r["pivot"]] = r["radius"], -(-r["n"] // rows)
+    starts = np.cumsum(parts) - parts  # blocks of a pivot, which share its vectors evenly
+    reach = radius + math.acos(threshold) + ROUNDING
+
+    def meetings(label: pd.Series, embedding: pd.Series, node: pd.Series) -> pd.DataFrame:
+        own, met = np.zeros(len(label), np.int64), np.empty(len(label), object)
+        for at, start, angles in to_pivots(label, embedding):
+            home = start + angles.argmin(axis=1)
+            own[at] = starts[home] + node.to_numpy()[at] % parts[home]
+            for i, near in zip(at, angles <= reach[start:start + angles.shape[1]]):
+                met[i] = np.concatenate([np.arange(starts[p], starts[p] + parts[p])
+                                         for p in start + np.flatnonzero(near)])
+        return pd.DataFrame({"block": own, "met": met})
+
+    met = F.pandas_udf(meetings, "block bigint, met array<bigint>")("label", "embedding", "node")
+    lists = (unique.select("node", "dim", "code", "slack", met.alias("m"))
+             .select("node", "dim", "code", "slack", "m.block", F.explode("m.met").alias("other"))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    needed = lists.groupBy("low", "high").applyInPandas(
+        lambda own: open_vectors(own, threshold), "low bigint, high bigint, block bigint, node bigint")
+    found = stored(needed.join(unique.select("node", "copies", "embedding"), "node").groupBy("low", "high")
+                   .applyInPandas(lambda own: compare_list(own, threshold), "node bigint, links bigint, root bigint"))
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     totals = (unique.select("label", "embedding", "node", "copies")
               .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
