@@ -86,8 +86,19 @@ def test_secrets():
     assert all(secret_scan.find_secrets(t) == [] for t in ODD)
 
 
+def test_random_keys_of_one_case_and_beside_harmless_parts():
+    mixed, lower, upper = "kJ8dQz3LpX0vBn5TyR2w", "q7zk2m9xw4tb8vn3hc6ry5jd", "MZ4WC3TPN7RGK2LHOY6XEUJ5"  # made up for this test
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    for key in (mixed, lower, upper):
+        for text in ("{}", f"{uuid}/{{}}", f"{{}}={uuid}", "sample/{}", "xxxxxxxx={}"):
+            assert key not in secret_scan.redact(text.format(key)) and "[SECRET]" in secret_scan.redact(text.format(key))
+    for text in (uuid, "kJ8dQz3LpX0EXAMPLE5TyR2w", "your_password_of_2024_here", "internationalization2"):
+        assert secret_scan.find_secrets(text) == []
+
+
 def test_entropy_windows_equal_direct_counts():
-    for token in _random_texts(200, 45, signs="abcdefABCDEFxyzXYZ0123456789"):
+    signs = ["abcdefABCDEFxyzXYZ0123456789", "abcdefghijklmnopqrstuvwxyz234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]
+    for token in [t for some in signs for t in _random_texts(200, 45, signs=some)]:
         inside = set()
         for i in range(len(token) - 19):
             part = token[i:i + 20]
@@ -95,8 +106,10 @@ def test_entropy_windows_equal_direct_counts():
             classes = [any(map(f, part)) for f in (str.isdigit, str.islower, str.isupper)]
             if re.fullmatch("[0-9a-fA-F]+", part) and classes[0] and (classes[1] or classes[2]):
                 limit = secret_scan.LIMITS["hex"]
+            elif all(classes):
+                limit = secret_scan.LIMITS["mixed"]
             else:
-                limit = secret_scan.LIMITS["mixed"] if all(classes) else 9
+                limit = secret_scan.LIMITS["lower" if classes[1] else "upper"] if classes[0] and any(classes[1:]) else 9
             assert abs(entropy - limit) > 1e-9
             if entropy >= limit:
                 inside.update(range(i, i + 20))

@@ -25,12 +25,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-LIMITS = {"hex": 3.1, "mixed": 3.7}  # bits per character
-ALLOWED = (
-    re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),  # UUID
-    re.compile(r"example|sample|placeholder|changeme|your[_-]|xxxx|0123456789|abcdefgh", re.IGNORECASE),
-    re.compile(r"(?:[A-Za-z]+[/_-])+[A-Za-z]*"),  # paths and names made of words
-)
+LIMITS = {"hex": 3.1, "lower": 3.4, "upper": 3.3, "mixed": 3.7}  # bits per character
+ALLOWED = re.compile(r"example|sample|placeholder|changeme|your[_-]|xxxx|0123456789|abcdefgh", re.IGNORECASE)
+#: Harmless parts of a token that stand alone: UUIDs, and placeholders between separators.
+APART = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|your[_-]"
+                   r"|(?:example|sample|placeholder|changeme|x{4,}|0123456789|abcdefgh)(?![A-Za-z0-9]))", re.IGNORECASE)
+DIGIT = re.compile(r"[0-9]")
 
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -39,14 +39,15 @@ def random_spans(token: str) -> list[tuple[int, int]]:
     """Parts of a token in which every window has the entropy of a random string.
 
     A window is "hex" if it has only hexadecimal digits, with both letters and
-    decimals, and "mixed" if it has upper case, lower case and decimals; any
-    other window is text.  Overlapping windows are joined.
+    decimals, "mixed" if it has upper case, lower case and decimals, and "lower"
+    or "upper" if it has only letters of that case and decimals; any other
+    window is text.  Overlapping windows are joined.
     """
-    def traits(c: str) -> tuple[int, int, int, int]:
-        return (c.isdigit(), c.islower(), c.isupper(), c not in "0123456789abcdefABCDEF")
+    def traits(c: str) -> tuple[int, int, int, int, int]:
+        return (c.isdigit(), c.islower(), c.isupper(), c not in "0123456789abcdefABCDEF", not c.isalnum())
 
     counts: dict[str, int] = {}
-    held = [0, 0, 0, 0]
+    held = [0, 0, 0, 0, 0]
     total, found = 0.0, []
     for end, c in enumerate(token, 1):
         n = counts.get(c, 0)
@@ -61,8 +62,15 @@ def random_spans(token: str) -> list[tuple[int, int]]:
             held = [h - t for h, t in zip(held, traits(old))]
         if end < WINDOW:
             continue
-        digits, lower, upper, other = held
-        kind = "hex" if not other and digits and lower + upper else "mixed" if digits and lower and upper else None
+        digits, lower, upper, other, signs = held
+        kind = None
+        if digits and lower + upper:
+            if not other:
+                kind = "hex"
+            elif lower and upper:
+                kind = "mixed"
+            elif not signs:
+                kind = "lower" if lower else "upper"
         if kind and math.log2(WINDOW) - total / WINDOW >= LIMITS[kind]:
             start = end - WINDOW
             if found and start <= found[-1][1]:
@@ -76,7 +84,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret in a text, by start and then kind; null has none.
 
     Positions count code points and the end is exclusive.  Entropy spans that a
-    known form already touches, and those on the allow list, are left out.
+    known form already touches, and those on the allow list, are left out.  An
+    allowed part that stands alone in a token does not hide the rest of it.
     """
     if not text:
         return []
@@ -88,13 +97,15 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     known += [(*m.span(), "hex") for m in HEX.finditer(text)]
     added = []
     for m in TOKEN.finditer(text):
-        token = m.group()
-        if token.isalpha() or any(p.search(token) if p is not ALLOWED[2] else p.fullmatch(token) for p in ALLOWED):
+        if not DIGIT.search(m.group()):  # no window can be random
             continue
-        for start, end in random_spans(token):
-            span = (m.start() + start, m.start() + end, "entropy")
-            if not any(a < span[1] and span[0] < b for a, b, _ in known):
-                added.append(span)
+        at = m.start()
+        for stop, after in [p.span() for p in APART.finditer(text, *m.span())] + [(m.end(), m.end())]:
+            for start, end in random_spans(text[at:stop]):
+                span = (at + start, at + end, "entropy")
+                if not ALLOWED.search(text, *span[:2]) and not any(a < span[1] and span[0] < b for a, b, _ in known):
+                    added.append(span)
+            at = after
     return sorted(known + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
