@@ -98,6 +98,16 @@ def test_template_of_a_host_is_left_out(spark):
     assert html_extract.main_text(frame.where("false")).count() == 0
 
 
+def test_small_groups_still_have_all_their_neighbours(spark, monkeypatch):
+    centroids = np.array([[1.0, 0.0], [50.0, 0.0], [90.0, 0.0]])
+    index = ann.Index(centroids, np.array([[1, 2], [0, 2], [0, 1]]), 1.0)
+    monkeypatch.setattr(ann, "fit", lambda *_: index)
+    rows = [(i, [c + i / 100, 0.0]) for i, c in enumerate([1.0] * 3 + [50.0] * 4 + [90.0] * 20)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = ann.nearest(vectors, vectors.where("vec_id = 0"), k=10).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(1, 11))
+
+
 def test_varying_text_decides_on_the_main_part():
     page = "<body><div><p>{}</p><p>Read our rules</p></div><article>Card {}</article>"
     assert html_extract.extract([page.format(f"text {i} " * 20, i) for i in range(5)]) == [

@@ -4,7 +4,8 @@ Every vector is stored in the list of its nearest centroid and, near a
 boundary, in further lists.  A search walks a graph over the centroids, which
 fits in memory, and reads the lists whose centroid is at most ``ratio`` times
 as far as the nearest one.  The ratio is measured on a sample: the smallest one
-that reaches the recall asked for.  Long lists are split into shards of
+that reaches the recall asked for.  Where these lists hold too few vectors,
+further ones are read in order of distance.  Long lists are split into shards of
 bounded size, so a frequent vector never makes one large task.
 """
 
@@ -67,6 +68,20 @@ class Index:
             seen[row, centroid] = waiting[row, centroid] = found
         return np.where(seen <= ratio * seen.min(axis=1, keepdims=True), seen, np.inf)
 
+    def probes(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """Lists to read for each vector: those within the ratio, and the next ones until they hold ``least`` vectors.
+
+        ``sizes`` counts each vector once, in the list of its nearest centroid.
+        """
+        out = []
+        for vector, row in zip(vectors, np.isfinite(self.search(vectors, self.ratio))):
+            if sizes[row].sum() < least:
+                order = distances(vector[None], self.centroids)[0].argsort(kind="stable")
+                order = np.concatenate([order[row[order]], order[~row[order]]])
+                row[order[:np.searchsorted(sizes[order].cumsum(), least) + 1]] = True
+            out.append(np.flatnonzero(row))
+        return out
+
     def homes(self, vectors: np.ndarray) -> list[list[int]]:
         """Lists that hold each vector.
 
@@ -158,11 +173,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
         return pd.Series(index.value.homes(matrix(embeddings)))
 
     def probes(embeddings: pd.Series) -> pd.Series:
-        found = index.value.search(matrix(embeddings), index.value.ratio)
-        return pd.Series([np.flatnonzero(np.isfinite(row)) for row in found])
+        return pd.Series(index.value.probes(matrix(embeddings), sizes, k + 1))  # one may be the query itself
 
-    postings = stored(vectors.select("vec_id", "embedding", F.explode(
-        F.pandas_udf(homes, "array<int>")("embedding")).alias("list")))
+    postings = stored(vectors.select("vec_id", "embedding", F.posexplode(
+        F.pandas_udf(homes, "array<int>")("embedding")).alias("place", "list")))
+    sizes = np.zeros(len(index.value.centroids), np.int64)
+    for r in postings.where("place = 0").groupBy("list").count().collect():
+        sizes[r["list"]] = r["count"]
     shards = postings.groupBy("list").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     held = postings.join(shards, "list").select(
         "list", "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.col("shards")).cast("int").alias("shard"))
