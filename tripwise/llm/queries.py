@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import (ann, bpe, embedding_dedup, html_extract, language_id, packing, pii, secret_scan, simhash,
-                          token_store)
+from tripwise.llm import (ann, bpe, embedding_dedup, hard_negatives, html_extract, language_id, packing, pii,
+                          resampling, secret_scan, simhash, token_counts, token_store)
 from tripwise.session import fresh_dir
 from tripwise.sources.tables import table_path
 
@@ -131,3 +131,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     udf = F.pandas_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     return _table(spark, data_dir, "documents").select("doc_id", udf("text").alias("d")).select("doc_id", "d.*")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a sequence of 1,024 tokens."""
+    return _table(spark, data_dir, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        token_counts.token_count(F.col("text"), vocabulary("byte_bpe_50k.json")).alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > 1024)
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh one has a changed label, so that labels overlap."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for its likeness to the benchmark, with the weight of every document."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
