@@ -25,7 +25,6 @@ from tripwise.session import stored
 
 #: A word: digits, lower-case letters and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
 
 def word_features(text: Column, length: int = 1, buckets: int = 10_000) -> Column:
@@ -40,7 +39,8 @@ def word_features(text: Column, length: int = 1, buckets: int = 10_000) -> Colum
         bucket = Memo(lambda run: crc32(run.encode()) % buckets)
         counts, found = [], []
         for text in texts:
-            words = split.pre_tokenize_str((text or "").translate(LOWER))
+            # Bytes, unlike strings, have lower case for A-Z only.
+            words = split.pre_tokenize_str((text or "").encode().lower().decode())
             counts.append(len(words))
             if length > 1:  # with single spaces between words, a run is what lies between two offsets
                 text = " ".join(word for word, _ in words)
