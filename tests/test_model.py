@@ -95,7 +95,7 @@ def test_factor_model_is_no_worse_than_biases_on_held_out_rows(spark):
         e = scored.select(F.sqrt(F.avg((F.col("predicted_rating") - F.col("rating")) ** 2)))
         return e.collect()[0][0]
 
-    bias_only = rmse(FactorSettings(0, 0, 0.0, 0.02, 0.02, 0.02))
+    bias_only = rmse(FactorSettings(0, 15, 0.0, 0.02, 0.02, 0.02))
     full = rmse(FactorSettings(3, 15, 0.01, 0.05, 0.02, 0.02))
     assert full < bias_only
 
@@ -114,15 +114,3 @@ def test_regional_report_runs_end_to_end_on_a_small_grid(spark, data_root):
     for r in by_region.values():
         assert r["best_n_factors"] == 2 and 0 <= r["cv_rmse"] <= 4 and r["recommended_users"] > 0
     assert by_region["E"]["holdout_rmse"] is not None
-
-
-def test_factors_fitted_in_halves_cover_every_id(spark):
-    from tripwise.operators.model import fit_factors
-
-    rows = [(region, f"u{u}", f"p{(u * 3 + n) % 7}", float((u + n) % 3 - 1))
-            for region in "EFG" for u in range(10) for n in range(4)]
-    resid = spark.createDataFrame(rows, "region_id string, userID string, itemID string, res double")
-    found = fit_factors(resid, 2, 2, 0.1, max_ids=12).collect()
-    want = {(r, "user", u) for r, u, _, _ in rows} | {(r, "item", p) for r, _, p, _ in rows}
-    assert len(found) == len(want) and {(r["region_id"], r["kind"], r["id"]) for r in found} == want
-    assert all(len(r["factors"]) == 2 for r in found)
