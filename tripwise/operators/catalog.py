@@ -103,12 +103,11 @@ def unseen_pairs(ratings: DataFrame, catalog: DataFrame | None = None,
     a region is.  Each user row carries its own visited list, so the
     anti-join is a filter on the rows produced; the pairs are never shuffled.
     """
-    from tripwise.operators.scoring import ITEM_BLOCK, USER_BLOCK, assign_blocks
+    from tripwise.operators.scoring import ITEM_BLOCK, assign_blocks
 
     catalog = catalog if catalog is not None else ratings.select("region_id", "itemID").distinct()
     users, items = assign_blocks(user_seen_lists(ratings), catalog.select("region_id", "itemID"),
-                                 "userID", "itemID", user_block or USER_BLOCK,
-                                 item_block or ITEM_BLOCK)
+                                 "userID", "itemID", user_block, item_block or ITEM_BLOCK)
     items = items.select(F.col("region_id").alias("_r"), F.col("_ub").alias("_ub_i"),
                          F.col("_ib").alias("_ib_i"), "itemID")
     joined = users.join(items, (users["region_id"] == items["_r"]) & (users["_ub"] == items["_ub_i"])

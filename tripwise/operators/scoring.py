@@ -11,6 +11,11 @@ blocks per region; every (user block, place block) pair of a region meets in
 one ``cogroup`` task, which scores the block with one matrix product, masks
 visited places, and keeps a local top k per user.  A final window per user
 merges the local lists.
+
+Where a region has several place blocks, they are ordered by how high their
+places can score.  Every user meets the first block; the k-th best score found
+there rules out most of the others, since the largest bias and the longest factors
+of a block limit what it can offer to a user.
 """
 
 from __future__ import annotations
@@ -24,10 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import clip_rating, dot, round6
-from tripwise.session import ensure_checkpoint_dir
+from tripwise.operators.splits import dense_index
+from tripwise.session import ensure_checkpoint_dir, stored
 
-USER_BLOCK = 1024   # users per scoring block
-ITEM_BLOCK = 4096   # places per scoring block
+USER_BLOCK = 1_024  # users per scoring block, at least
+MOST_USERS = 100_000  # and at most
+ITEM_BLOCK = 4_096  # places per scoring block
+CELLS = 1 << 22  # scores that a task computes at once
 
 
 def model_scale(model: DataFrame) -> DataFrame:
@@ -79,14 +87,18 @@ def top_k(df: DataFrame, keys, order, k: int, rank_col: str = "rank") -> DataFra
             .where(F.col(rank_col) <= k))
 
 
-def _block_counts(df: DataFrame, size: int) -> Column:
+def _block_counts(df: DataFrame, size: int | None) -> Column:
     """Blocks per region as a literal map expression.
 
-    The summary has one row per region, so collecting it is bounded; as a
-    literal it also keeps both sides of the block join free of shared
-    lineage.
+    Without a ``size``, blocks grow with the table, so that their number suits
+    the cluster and not the table, until they hold ``MOST_USERS`` rows.  The
+    summary has one row per region, so collecting it is bounded; as a literal it
+    also keeps both sides of the block join free of shared lineage.
     """
     rows = df.groupBy("region_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    if size is None:
+        wanted = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        size = min(MOST_USERS, max(USER_BLOCK, math.ceil(sum(r["n"] for r in rows) / wanted)))
     pairs = []
     for r in rows:
         pairs += [F.lit(r["region_id"]), F.lit(max(1, math.ceil(r["n"] / size)))]
@@ -96,17 +108,17 @@ def _block_counts(df: DataFrame, size: int) -> Column:
 
 
 def assign_blocks(users: DataFrame, items: DataFrame, user_key: str, item_key: str,
-                  user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK):
+                  user_block: int | None = None, item_block: int = ITEM_BLOCK):
     """Tag both sides with a (user block, place block) pair per region.
 
-    Users are hashed into ceil(users / user_block) blocks of their region and
-    places into ceil(places / item_block); each user row is repeated for
-    every place block of its region and each place row for every user block,
-    so joining on (region_id, _ub, _ib) pairs every user with every place of
-    its region while no key holds more than one block of each.  A user's
-    ``seen`` list is split too: each copy of the row has the visited places of
-    its own block.  Both inputs are checkpointed first: they are read to size
-    the blocks and again to build them.
+    Users are hashed into blocks of their region and places into
+    ceil(places / item_block); each user row is repeated for every place block
+    of its region and each place row for every user block, so joining on
+    (region_id, _ub, _ib) pairs every user with every place of its region while
+    no key holds more than one block of each.  A user's ``seen`` list is split
+    too: each copy of the row has the visited places of its own block.  Both
+    inputs are checkpointed first: they are read to size the blocks and again
+    to build them.
     """
     ensure_checkpoint_dir(users.sparkSession)
     users = users.checkpoint(eager=True)
@@ -135,6 +147,10 @@ def round_half_up(values: np.ndarray) -> np.ndarray:
 
 def _score_block(k: int):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        step = max(1, CELLS // max(1, len(items)))
+        return pd.concat([score_some(users.iloc[at:at + step], items) for at in range(0, max(1, len(users)), step)])
+
+    def score_some(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         cols = ["region_id", "userID", "itemID", "score"]
         if users.empty or items.empty:
             return pd.DataFrame({c: pd.Series(dtype="object" if c != "score" else "float64")
@@ -188,9 +204,44 @@ def _score_block(k: int):
     return score
 
 
+def _local_top(users: DataFrame, items: DataFrame, blocks: Column, k: int) -> DataFrame:
+    """Each user's best ``k`` places of every place block that the user's rows name in ``_ib``."""
+    # Both sides may descend from the same scans (ratings, model terms);
+    # fresh names keep the columns of the two cogroup sides apart.
+    items = items.withColumn("_ub_i", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        F.col("region_id").alias("_region"), "_ub_i", F.col("_ib").alias("_ib_i"), F.col("itemID").alias("_item"),
+        F.col("bias").alias("_item_bias"), F.col("factors").alias("_item_factors"), F.col("mu").alias("_mu"),
+        F.col("rating_min").alias("_lo"), F.col("rating_max").alias("_hi"))
+    return (users.select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen")
+            .groupBy("region_id", "_ub", "_ib").cogroup(items.groupBy("_region", "_ub_i", "_ib_i"))
+            .applyInPandas(_score_block(k), "region_id string, userID string, itemID string, score double"))
+
+
+def open_blocks(users: DataFrame, items: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """``(region_id, userID, _ib)``: further place blocks that may hold one of a user's best ``k`` places.
+
+    ``found`` has the best places of block 0.  A score is at most the mean, both
+    biases and the product of both factors' lengths.
+    """
+    length = F.sqrt(dot("factors", "factors"))
+    limits = items.where("_ib > 0").groupBy("region_id", "_ib", "mu", "rating_max").agg(
+        F.max(F.coalesce("bias", F.lit(0.0))).alias("b"), F.max(length).alias("l"))
+    # One row for each region, with a few numbers for every block.
+    limits = limits.groupBy(F.col("region_id").alias("_region")).agg(
+        F.collect_list(F.struct("_ib", "mu", "rating_max", "b", "l")).alias("_limits"))
+    reached = found.groupBy("region_id", "userID").agg(F.count("*").alias("_n"), F.min(round6("score")).alias("_kth"))
+    own, size = F.coalesce(F.col("bias"), F.lit(0.0)), length
+    return (users.withColumns({"_own": own, "_size": size}).join(reached, ["region_id", "userID"], "left")
+            .join(F.broadcast(limits), F.col("region_id") == F.col("_region"))
+            .select("region_id", "userID", F.explode(F.filter("_limits", lambda x: (F.coalesce("_n", F.lit(0)) < k) | (
+                F.least(x.rating_max, x.mu + F.col("_own") + x.b + F.col("_size") * x.l) >= F.col("_kth") - 1e-5)))
+                .alias("_l"))
+            .select("region_id", "userID", F.col("_l._ib").alias("_ib")))
+
+
 def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
                  users: DataFrame, items: DataFrame, k: int = 5,
-                 user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                 user_block: int | None = None, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Best ``k`` unseen catalogue places per target user, blocked.
 
     ``targets``: region_id, userID, seen (array of visited itemIDs, may be
@@ -202,22 +253,29 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
     ensure_checkpoint_dir(targets.sparkSession)
     scale = F.broadcast(model_scale(model))
     u = (targets.join(scale.select("region_id"), "region_id")
-         .join(users.select("region_id", "userID", "bias", "factors"), ["region_id", "userID"], "left"))
+         .join(users.select("region_id", "userID", "bias", "factors"), ["region_id", "userID"], "left")
+         .checkpoint(eager=True))
     i = (catalog.select("region_id", "itemID").distinct().join(scale, "region_id")
-         .join(items.select("region_id", "itemID", "bias", "factors"), ["region_id", "itemID"], "left"))
-    u, i = assign_blocks(u, i, "userID", "itemID", user_block, item_block)
-    u = u.select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen")
-    # Both sides may descend from the same scans (ratings, model terms);
-    # fresh names keep the columns of the two cogroup sides apart.
-    i = i.select(F.col("region_id").alias("_region"), F.col("_ub").alias("_ub_i"),
-                 F.col("_ib").alias("_ib_i"), F.col("itemID").alias("_item"),
-                 F.col("bias").alias("_item_bias"), F.col("factors").alias("_item_factors"),
-                 F.col("mu").alias("_mu"), F.col("rating_min").alias("_lo"),
-                 F.col("rating_max").alias("_hi"))
-    local = (u.groupBy("region_id", "_ub", "_ib")
-             .cogroup(i.groupBy("_region", "_ub_i", "_ib_i"))
-             .applyInPandas(_score_block(k),
-                            "region_id string, userID string, itemID string, score double"))
+         .join(items.select("region_id", "itemID", "bias", "factors"), ["region_id", "itemID"], "left")
+         .checkpoint(eager=True))
+    blocks = _block_counts(u, user_block)
+    u = u.withColumn("_ub", F.pmod(F.xxhash64("userID"), blocks).cast("int"))
+    largest = i.groupBy("region_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= item_block:
+        local = _local_top(u.withColumn("_ib", F.lit(0)), i.withColumn("_ib", F.lit(0)), blocks, k)
+    else:
+        length = F.sqrt(dot("factors", "factors"))
+        usual = u.agg(F.avg(length)).first()[0] or 0.0
+        best = F.desc(F.coalesce("bias", F.lit(0.0)) + usual * length)
+        i = stored(dense_index(i, ["region_id", best, "itemID"], ["region_id"])
+                   .withColumn("_ib", F.floor(F.col("idx") / item_block).cast("int")))
+        seen = stored(u.select("region_id", "userID", F.explode("seen").alias("itemID"))
+                      .join(i.select("region_id", "itemID", "_ib"), ["region_id", "itemID"])
+                      .groupBy("region_id", "userID", "_ib").agg(F.collect_list("itemID").alias("seen")))
+        u, keys = u.drop("seen"), ["region_id", "userID", "_ib"]
+        first = stored(_local_top(u.withColumn("_ib", F.lit(0)).join(seen, keys, "left"), i, blocks, k))
+        more = u.join(open_blocks(u, i, first, k), ["region_id", "userID"]).join(seen, keys, "left")
+        local = first.unionByName(_local_top(more, i.where("_ib > 0"), blocks, k))
     ranked = top_k(local, ["region_id", "userID"],
                    [F.desc(round6("score")), F.asc("itemID")], k)
     return ranked.select("region_id", "userID", "rank", "itemID", "score")
