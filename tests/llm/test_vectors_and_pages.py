@@ -138,3 +138,33 @@ def test_deep_elements_and_long_attributes():
     deep = "<div><article>" + "<div>" * 5_000 + "a" + "</div>" * 5_000 + "b</article></div>"
     long = "<p title='" + "x > y < z " * 1_000 + "'>c</p>"
     assert html_extract.extract([deep, long]) == ["a\n\nb", "c"]
+
+
+def test_the_whole_article_is_returned():
+    parts = {
+        "two sections": "<h1>Title {0}</h1><section><p>{1}</p></section><section><p>second {0}</p></section>",
+        "a table between texts": "<p>{0}</p><table><tr><td>{1}<td>cell {0}</table><p>after {0}</p>",
+        "long comments": "<p>text {0}</p><div class='comments'><p>{1}{1}{1}</p></div>",
+        "shared headings": "<h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>{1}</p>"}
+    want = {
+        "two sections": "Title {0}\n\n{1}\n\nsecond {0}", "a table between texts": "{0}\n\n{1}\n\ncell {0}\n\nafter {0}",
+        "long comments": "text {0}", "shared headings": "Cake {0}\n\nIngredients\n\n{0} eggs\n\nMethod\n\n{1}"}
+    for name, part in parts.items():
+        for tag in ("article", "div"):
+            page = f"<body><h2>Our site</h2><{tag}>{part}</{tag}><h3>Contact</h3><p>Copyright</p>"
+            values = [(i, " ".join([f"word{i}"] * 40)) for i in range(6)]
+            assert html_extract.extract([page.format(*v) for v in values]) == [want[name].format(*v) for v in values]
+
+
+def test_comments_are_kept_only_as_the_only_text():
+    assert html_extract.extract(["<div class='comments'>only</div>"]) == ["only"]
+    assert html_extract.extract(["<article>a<div class='comments'>" + "long " * 50 + "</div></article>"]) == ["a"]
+
+
+def test_many_copies_are_split_and_keep_their_template(spark, monkeypatch):
+    monkeypatch.setattr(html_extract, "ROWS", 10)
+    page = "<div><p>text {0} {0}</p></div><p>Copyright</p>"
+    rows = [(i, "http://a.org/", page.format(max(0, i - 195))) for i in range(200)]
+    found = html_extract.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: "text {0} {0}".format(max(0, i - 195)) for i in range(200)}
+    assert len(found) == 200

@@ -3,10 +3,11 @@
 Pages of one host share a template.  Their trees are aligned by simple tree
 matching, which finds the largest common ordered tree: text that is the same
 on most of the different pages belongs to the template, wherever it stands,
-and text that varies fills a slot.  The part of the tree that holds most of the
-varying text is the article; text inside ``article`` and ``main`` elements
-counts more, but does not decide alone.  Menus, adverts, forms and the like can
-vary too, so they are left out by what their elements are called.
+and text that varies fills a slot.  All varying text is the article, unless
+``article`` and ``main`` elements hold a good part of it; then it is theirs alone.
+Headings that many articles share stay with the text below them.  Menus,
+adverts, comments, forms and the like can vary too, so they are left out by what
+their elements are called.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGES = 32  # different pages of a host that are aligned with each other, at least where it has them
-ROWS = 1_000  # pages, most of them copies, after which a window is cut
+ROWS = 1_000  # pages of a window that one task takes, about
 HINT = 4  # weight of text inside ``article`` and ``main``
 SAME = 4  # score of equal texts in an alignment, so that they are paired before others
 
@@ -47,8 +48,9 @@ ASIDE_NAMES = frozenset(
     "cookie-consent cookie-notice disqus_thread main-menu main-nav main-navigation nav-links nav-menu page-footer "
     "post-comments post-navigation related-articles related-posts search-form share-buttons share-links site-footer "
     "site-navigation social-icons social-links social-share widget-area".split())
+COMMENTS = frozenset("comment comments disqus comment-form comment-list comments-area disqus_thread post-comments".split())
 MAIN = frozenset(("article", "main"))
-GROUPS = MAIN | frozenset("#root html body div section center table tbody tr td header form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An opening tag closes an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -57,13 +59,14 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 class Node:
     """An element with its block-level children; a text is a node without children.
 
-    ``aside`` elements hold no main text; ``named`` ones are only called so.
+    ``aside`` elements hold no main text; ``named`` ones are only called so, and
+    ``comments`` are those called after comments.
     """
 
-    __slots__ = ("tag", "aside", "named", "children", "text")
+    __slots__ = ("tag", "aside", "named", "comments", "children", "text")
 
-    def __init__(self, tag: str, aside: bool = False, named: bool = False, text: str = ""):
-        self.tag, self.aside, self.named, self.text = tag, aside, named, text
+    def __init__(self, tag: str, aside: bool = False, named: bool = False, comments: bool = False, text: str = ""):
+        self.tag, self.aside, self.named, self.comments, self.text = tag, aside, named, comments, text
         self.children: list[Node] = []
 
 
@@ -113,11 +116,12 @@ def parse(html: str | None) -> Node:
                 if name == "tr" and path[-1].tag == "tr":
                     pop()
         aside = name in ASIDE or name == "header" and not any(opened[tag] for tag in MAIN)
-        named = name == "form"
+        named, comments = name == "form", False
         if not aside and rest and "=" in rest and name not in ("html", "body"):
             words = " ".join(n.strip("\"'") for n in NAMES.findall(rest)).lower().split()
             aside = named = not ASIDE_NAMES.isdisjoint(words)
-        node = Node(name, aside, named)
+            comments = not COMMENTS.isdisjoint(words)
+        node = Node(name, aside, named, comments)
         path[-1].children.append(node)
         if name not in VOID and not rest.endswith("/"):
             path.append(node)
@@ -181,52 +185,87 @@ def _common(a: Node, b: Node) -> int:
     return (Counter(n.tag for n in a.children) & Counter(n.tag for n in b.children)).total()
 
 
-def _varying(page: Node, drop: set[int]) -> tuple[dict[int, int], list[Node]]:
-    """Weight of the varying text in each node outside ``drop``, and the nodes only called aside."""
-    nodes, sizes, named = [(page, 1)], {}, []
-    for node, weight in nodes:
-        if id(node) in drop or node.aside and not node.named:
-            continue
-        if node.named:
-            named.append(node)
-        if node.tag in MAIN:
-            weight = HINT
-        sizes[id(node)] = weight * len(node.text)
-        nodes += [(n, weight) for n in node.children]
-    for node, _ in reversed(nodes):
+def _sizes(page: Node, drop: set[int]) -> dict[int, int]:
+    """Length of the text in each node outside ``drop``."""
+    nodes, sizes = [page], {}
+    for node in nodes:
+        if id(node) not in drop and (node.named or not node.aside):
+            sizes[id(node)] = len(node.text)
+            nodes += node.children
+    for node in reversed(nodes):
         if id(node) in sizes:
             sizes[id(node)] += sum(sizes.get(id(n), 0) for n in node.children)
-    return sizes, named
+    return sizes
 
 
 def _without_asides(page: Node, fixed: set[int]) -> set[int]:
-    """``fixed`` and the elements called aside, save those with most of the page's varying text."""
-    sizes, named = _varying(page, fixed)
-    return fixed.union(id(n) for n in named if 2 * sizes[id(n)] <= sizes[id(page)])
+    """``fixed`` and the elements called aside, save those with most of the page's other text.
 
+    Comments stay only where there is no other text at all.
+    """
+    nodes = [page]
+    for node in nodes:
+        nodes += node.children
+    comments = {id(n) for n in nodes if n.comments}
+    sizes = _sizes(page, fixed | comments)
+    if sizes.get(id(page)):
+        fixed = fixed | comments
+    else:
+        sizes = _sizes(page, fixed)
+    return fixed.union(id(n) for n in nodes if n.named and 2 * sizes.get(id(n), 0) <= sizes.get(id(page), 0))
+
+
+def _regions(page: Node, drop: set[int]) -> list[Node]:
+    """The ``article`` and ``main`` elements that hold the main text, or the page itself.
+
+    Where most text is outside such elements, they are cards that lead to other
+    pages, and are added to ``drop``.
+    """
+    sizes, found, waiting = _sizes(page, drop), [], [page]
+    while waiting:
+        node = waiting.pop()
+        inner, nodes = [], list(node.children)
+        for n in nodes:
+            if id(n) in sizes:
+                if n.tag in MAIN:
+                    inner.append(n)
+                else:
+                    nodes += n.children
+        held = sum(sizes[id(n)] for n in inner)
+        if held and HINT * held > sizes[id(node)] - held:
+            waiting += inner
+        else:
+            found.append(node)
+            drop.update(map(id, inner))
+    return found
 
-def _region(page: Node, drop: set[int]) -> Node:
-    """The deepest group with most of a page's varying text, but no part of an ``article`` or ``main``."""
-    sizes, _ = _varying(page, drop)
-    node = page
-    while node.tag not in MAIN:
-        inner = max((n for n in node.children if n.tag in GROUPS), key=lambda n: sizes.get(id(n), 0), default=None)
-        if inner is None or 2 * sizes.get(id(inner), 0) <= sizes[id(node)]:
-            break
-        node = inner
-    return node
 
+def _blocks(page: Node, drop: set[int], fixed: set[int] = frozenset(), regions: list[Node] | None = None) -> list[str]:
+    """Texts of a page, or of some regions, outside ``drop``, in page order.
 
-def _blocks(node: Node, drop: set[int]) -> list[str]:
-    texts, waiting = [], [node]
+    Of ``fixed`` texts only headings stay that have varying text before and
+    directly below them.
+    """
+    inside = {id(page)} if regions is None else set(map(id, regions))
+    found, waiting = [], [(page, False, False)]
     while waiting:
-        node = waiting.pop()
-        if id(node) in drop or node.aside and not node.named:
+        node, within, heading = waiting.pop()
+        if id(node) in drop and id(node) not in fixed or node.aside and not node.named:
             continue
-        if node.text:
-            texts.append(node.text)
-        waiting += reversed(node.children)
-    return texts
+        within, heading = within or id(node) in inside, heading or node.tag in HEADINGS
+        if node.text and within and (id(node) not in fixed or heading):
+            found.append((node.text, id(node) in fixed))
+        elif node.text and within:
+            found.append(("", True))
+        waiting += [(n, within, heading) for n in reversed(node.children)]
+    varied, below = next((i for i, (_, same) in enumerate(found) if not same), len(found)), False
+    texts = []
+    for i in range(len(found) - 1, -1, -1):
+        text, same = found[i]
+        below = bool(text) and (not same or below and i > varied)
+        if below:
+            texts.append(text)
+    return texts[::-1]
 
 
 def extract(pages: list[str | None]) -> list[str]:
@@ -256,8 +295,9 @@ def extract(pages: list[str | None]) -> list[str]:
             fixed.update(id(n) for n, _ in nodes if texts[n.text] > most)
     found = {}
     for html, tree in trees.items():
-        drop = _without_asides(tree, fixed)
-        found[html] = "\n\n".join(_blocks(_region(tree, drop), drop))
+        drop = set(_without_asides(tree, fixed))
+        regions = _regions(tree, drop)
+        found[html] = "\n\n".join(_blocks(tree, drop, fixed, regions))
     return [found[html] for html in pages]
 
 
@@ -273,33 +313,41 @@ def main_text(pages: DataFrame, size: int = PAGES) -> DataFrame:
 
     The pages of a host are dealt evenly into windows with about ``size`` to
     twice as many different pages each, which are aligned with each other; a
-    host with fewer is one window.  So a host of any size is spread over many
-    tasks.  Pages without a valid URL form a host of their own.  A null or
-    empty page, and one without main text, has an empty text.
+    host with fewer is one window.  Windows with many copies are split further, and
+    each part is aligned with one copy of every page of the window.  So a host of
+    any size is spread over many tasks.  Pages without a valid URL form a host of
+    their own.  A null or empty page, and one without main text, has an empty text.
     """
     host = F.pandas_udf(lambda urls: urls.map(_host), "string")
 
     def texts(batches):
         def done(rows):
-            return rows[["page_id", "url"]].assign(text=extract(rows["html"].tolist()))
+            found = rows[["page_id", "url"]].assign(text=extract(rows["html"].tolist()))
+            return found[~rows["lent"].to_numpy(bool)]
 
         held = None
         for batch in batches:
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            *whole, held = [own for _, own in rows.groupby(["host", "window"], sort=False)] or [None]
+            *whole, held = [own for _, own in rows.groupby(["host", "window", "part"], sort=False)] or [None]
             yield from map(done, whole)
-            while held is not None and len(held) >= 2 * ROWS:
-                yield done(held.iloc[:ROWS])
-                held = held.iloc[ROWS:]
         if held is not None:
             yield done(held)
 
-    pages = pages.select("page_id", "url", "html", host("url").alias("host"))
-    seen = F.xxhash64(F.regexp_replace("html", UNSEEN, ""))
-    windows = F.floor(F.approx_count_distinct(seen) / size).cast("int")
-    large = pages.groupBy("host").agg(windows.alias("windows")).where("windows > 1")
-    parts = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("windows", F.lit(1)))
-    return (pages.join(F.broadcast(large), "host", "left").withColumn("window", dealt).drop("windows")
-            .repartition(parts, "host", "window").sortWithinPartitions("host", "window")
+    pages = pages.select("page_id", "url", "html", host("url").alias("host"),
+                         F.xxhash64(F.regexp_replace("html", UNSEEN, "")).alias("seen"))
+    windows = F.greatest(F.lit(1), F.floor(F.approx_count_distinct("seen") / size))
+    large = (pages.groupBy("host").agg(windows.alias("windows"), F.ceil(F.count("*") / ROWS / windows).alias("parts"))
+             .where("windows > 1 OR parts > 1"))
+    draw = F.xxhash64("page_id", "url")
+    dealt = (pages.join(large, "host", "left")
+             .withColumn("window", F.pmod(draw, F.coalesce("windows", F.lit(1))))
+             .withColumn("part", F.pmod(F.xxhash64(draw), F.coalesce("parts", F.lit(1)))))
+    lent = (dealt.where("parts > 1").groupBy("host", "window", "seen")
+            .agg(F.min_by("html", "page_id").alias("html"), F.first("parts").alias("parts"))
+            .select("host", "window", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "html",
+                    F.lit(True).alias("lent")))
+    tasks = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (dealt.select("page_id", "url", "html", "host", "window", "part", F.lit(False).alias("lent"))
+            .unionByName(lent, allowMissingColumns=True)
+            .repartition(tasks, "host", "window", "part").sortWithinPartitions("host", "window", "part")
             .mapInPandas(texts, "page_id bigint, url string, text string"))
