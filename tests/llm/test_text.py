@@ -96,6 +96,34 @@ def test_random_keys_of_one_case_and_beside_harmless_parts():
         assert secret_scan.find_secrets(text) == []
 
 
+def test_random_keys_are_masked_whole():
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"  # keys of these are made up for this test
+    kinds = [(letters + "0123456789", 40), ("0123456789ABCDEF", 32), (letters, 32), (letters[26:] + "234567", 32)]
+    for signs, length in kinds:
+        found = 0
+        for key in _random_texts(2_000, length, signs=signs):
+            left = secret_scan.redact(f"the key {key}, then text").replace("the key ", "").replace(", then text", "")
+            assert left in ("[SECRET]", key)
+            found += left != key
+        assert found > (1_750 if signs == letters else 1_900)  # joined words look like some keys of letters alone
+    for text in ("getUserByIdAndNameOrEmailAddress", "InternationalizationManagerFactoryBean", "HTTPServerXMLParserJSONWriter"):
+        assert secret_scan.find_secrets(text) == []
+
+
+def test_base_spans_equal_the_plain_patterns():
+    patterns = {"assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+                "access": ("(AKIA)[A-Z0-9]+", 20), "hex": ("([0-9a-f])[0-9a-f]*", 24)}
+    signs = ["token", "API_KEY", "apikey", "Secret", "=", ":", " ", "'", '"', "AKIA", "QX7" * 5, "ab12" * 5, "0f", "z", "\n", "é", "_."]
+    for text in _random_texts(5_000, 12, signs=signs):
+        want = []
+        for kind, (pattern, least) in patterns.items():
+            for m in re.finditer(pattern, text, re.ASCII):
+                size = len(m.group(2)) if kind == "assign" else m.end() - m.start()
+                want += [(*m.span(), kind)] * (size >= least)
+        base = [s for s in secret_scan.find_secrets(text) if s[2] != "entropy"]
+        assert base == sorted(want, key=lambda s: (s[0], secret_scan.KINDS.index(s[2])))
+
+
 def test_entropy_windows_equal_direct_counts():
     signs = ["abcdefABCDEFxyzXYZ0123456789", "abcdefghijklmnopqrstuvwxyz234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]
     for token in [t for some in signs for t in _random_texts(200, 45, signs=some)]:
@@ -108,6 +136,9 @@ def test_entropy_windows_equal_direct_counts():
                 limit = secret_scan.LIMITS["hex"]
             elif all(classes):
                 limit = secret_scan.LIMITS["mixed"]
+            elif part.isalpha() and min(sum(map(str.islower, part)), sum(map(str.isupper, part)), len(
+                    re.findall("(?=[a-z][A-Z]|[A-Z][a-z])", part))) >= secret_scan.CASE:
+                limit = secret_scan.LIMITS["letters"]
             else:
                 limit = secret_scan.LIMITS["lower" if classes[1] else "upper"] if classes[0] and any(classes[1:]) else 9
             assert abs(entropy - limit) > 1e-9
@@ -121,10 +152,39 @@ def test_language_accuracy_on_held_out_documents(spark, data_root):
     model = language_id.fit(docs.where("doc_id % 2 = 0"))
     rows = language_id.identify(docs.where("doc_id % 2 = 1 AND lang IS NOT NULL"), model).collect()
     assert np.mean([r["detected"]["lang"] == r["lang"] for r in rows]) > 0.95
-    for text in (None, "", "12 %% 3"):
-        assert language_id.classify(model, text) == ("und", 0.0)
+    assert language_id.classify(model, [None, "", "12 %% 3"]) == [("und", 0.0)] * 3
     nothing = language_id.fit(docs.where("false"))
-    assert language_id.classify(nothing, "some text") == ("und", 0.0)
+    assert language_id.classify(nothing, ["some text"]) == [("und", 0.0)]
+
+
+@pytest.mark.parametrize("chunk", [7, 1 << 20])
+def test_languages_equal_a_plain_naive_bayes(spark, monkeypatch, chunk):
+    monkeypatch.setattr(language_id, "CHUNK", chunk)
+    words = {"aa": ["ab", "ba", "É"], "bb": ["ba", "bb", "ß"]}  # made-up languages
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(words[lang], k=rng.randrange(1, 9))) for lang in ["aa"] * 30 + ["bb"] * 9]
+    docs = spark.createDataFrame([(i, t, "aa" if i < 30 else "bb") for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string")
+    model = language_id.fit(docs)
+
+    def grams(text):
+        text = "  " + "".join(c if c.isalpha() else " " for c in text.lower()) + "  "
+        found = [text[i:i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)]
+        hashed = []
+        for gram in found:
+            value = 0
+            for c in gram:
+                value = (value * 2654435761 + ord(c) * 2246822519 + 3266489917) % (1 << 32)
+            hashed += [value >> 16] * bool(gram.strip())
+        return hashed
+
+    counts = {lang: Counter(g for i, t in enumerate(texts) if (i < 30) == (lang == "aa") for g in grams(t)) for lang in words}
+    ask = [t for t in texts + ["ba", "b" * 50, "ab ba " * 40 + "bb " * 41, "ba ba\n12 É", "É"] if t.strip()]
+    for text, (lang, score) in zip(ask, language_id.classify(model, ask)):
+        total = {k: np.log({"aa": 30, "bb": 9}[k] / 39) + sum(
+            np.log((c[g] + 0.5) / (c.total() + 0.5 * 65536)) for g in grams(text)) for k, c in counts.items()}
+        assert total[lang] >= max(total.values()) - 1e-3 and 0.5 <= score <= 1
+    assert language_id.identify(docs.withColumn("detected", F.lit(1)), model).where("detected.lang IS NULL").count() == 0
 
 
 @pytest.mark.parametrize("chunk", [50, 1 << 16])

@@ -5,6 +5,8 @@ entropy of a window that slides over each long token: counts are updated for
 the one character that enters and the one that leaves, so a token of any
 length takes linear time.  The limit depends on the window's character class,
 and an allow list suppresses harmless strings such as UUIDs and placeholders.
+What is found grows to the ends of its run of letters and digits, so that no part
+of a key is left over.
 """
 
 from __future__ import annotations
@@ -25,23 +27,31 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-LIMITS = {"hex": 3.1, "lower": 3.4, "upper": 3.3, "mixed": 3.7}  # bits per character
+LIMITS = {"hex": 3.1, "lower": 3.4, "upper": 3.3, "mixed": 3.7, "letters": 3.7}  # bits per character
+CASE = 8  # letters of either case, and changes between both, in a window without decimals; joined words have fewer
 ALLOWED = re.compile(r"example|sample|placeholder|changeme|your[_-]|xxxx|0123456789|abcdefgh", re.IGNORECASE)
 #: Harmless parts of a token that stand alone: UUIDs, and placeholders between separators.
 APART = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|your[_-]"
                    r"|(?:example|sample|placeholder|changeme|x{4,}|0123456789|abcdefgh)(?![A-Za-z0-9]))", re.IGNORECASE)
 DIGIT = re.compile(r"[0-9]")
+CAPITAL = re.compile(r"[A-Z]")
+RUN, SIGNED_RUN = re.compile(r"[A-Za-z0-9]*"), re.compile(r"[A-Za-z0-9+/]*=*")
 
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
+def _case_changes(part: str) -> int:
+    return sum(a.isupper() != b.isupper() for a, b in zip(part, part[1:]))
+
+
 def random_spans(token: str) -> list[tuple[int, int]]:
     """Parts of a token in which every window has the entropy of a random string.
 
     A window is "hex" if it has only hexadecimal digits, with both letters and
     decimals, "mixed" if it has upper case, lower case and decimals, and "lower"
-    or "upper" if it has only letters of that case and decimals; any other
-    window is text.  Overlapping windows are joined.
+    or "upper" if it has only letters of that case and decimals, and "letters" if
+    it has many letters of either case, well mixed, and nothing else; any other window is
+    text.  Overlapping windows are joined.
     """
     def traits(c: str) -> tuple[int, int, int, int, int]:
         return (c.isdigit(), c.islower(), c.isupper(), c not in "0123456789abcdefABCDEF", not c.isalnum())
@@ -71,6 +81,8 @@ def random_spans(token: str) -> list[tuple[int, int]]:
                 kind = "mixed"
             elif not signs:
                 kind = "lower" if lower else "upper"
+        elif not signs and min(lower, upper, _case_changes(token[end - WINDOW:end])) >= CASE:
+            kind = "letters"
         if kind and math.log2(WINDOW) - total / WINDOW >= LIMITS[kind]:
             start = end - WINDOW
             if found and start <= found[-1][1]:
@@ -80,6 +92,16 @@ def random_spans(token: str) -> list[tuple[int, int]]:
     return found
 
 
+def whole_run(text: str, start: int, end: int, first: int, last: int) -> tuple[int, int]:
+    """A span within ``first`` and ``last``, grown over the letters and digits beside it.
+
+    A span with ``+`` or ``/`` also grows over these signs.
+    """
+    run = SIGNED_RUN if "+" in text[start:end] or "/" in text[start:end] else RUN
+    before = run.match(text[first:start][::-1]).end()
+    return start - before, run.match(text, end, last).end()
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret in a text, by start and then kind; null has none.
 
@@ -97,13 +119,14 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     known += [(*m.span(), "hex") for m in HEX.finditer(text)]
     added = []
     for m in TOKEN.finditer(text):
-        if not DIGIT.search(m.group()):  # no window can be random
+        if not DIGIT.search(m.group()) and len(CAPITAL.findall(m.group())) < CASE:  # no window can be random
             continue
         at = m.start()
         for stop, after in [p.span() for p in APART.finditer(text, *m.span())] + [(m.end(), m.end())]:
             for start, end in random_spans(text[at:stop]):
-                span = (at + start, at + end, "entropy")
-                if not ALLOWED.search(text, *span[:2]) and not any(a < span[1] and span[0] < b for a, b, _ in known):
+                span = (*whole_run(text, at + start, at + end, at, stop), "entropy")
+                if span not in added[-1:] and not ALLOWED.search(text, *span[:2]) and not any(
+                        a < span[1] and span[0] < b for a, b, _ in known):
                     added.append(span)
             at = after
     return sorted(known + added, key=lambda s: (s[0], KINDS.index(s[2])))
