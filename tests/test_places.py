@@ -130,12 +130,18 @@ def test_promoted_models_replace_only_their_regions(spark, data_root):
         assert r["promoted"] == (r["current_rmse"] is None or r["candidate_rmse"] < r["current_rmse"])
     assert promoted
     for name in ("svd_model", "svd_users", "svd_items"):
-        before, after = spark.read.parquet(f"{data}/{name}.parquet"), spark.read.parquet(f"{out}/*/{name}")
+        before, after = spark.read.parquet(f"{data}/{name}.parquet"), spark.read.parquet(f"{out}/*/{name}.parquet")
         kept = ~F.col("region_id").isin(promoted)
         assert before.schema.simpleString() == after.schema.simpleString()
         assert before.where(kept).exceptAll(after.where(kept)).count() == 0
         assert after.where(kept).count() == before.where(kept).count()
         assert {r[0] for r in after.where(~kept).select("region_id").distinct().collect()} == set(promoted)
+    # The next run starts from that release: the same candidates are no better than themselves.
+    again = {r["region_id"]: r for r in training.promote_better_models(spark, data, out, FactorSettings(2, 3)).collect()}
+    for r in report:
+        now = again[r["region_id"]]
+        assert now["current_rmse"] == pytest.approx(r["candidate_rmse"] if r["promoted"] else r["current_rmse"], abs=1e-6)
+        assert now["candidate_rmse"] == pytest.approx(r["candidate_rmse"], abs=1e-6)
 
 
 def test_rounding_equals_that_of_columns(spark):

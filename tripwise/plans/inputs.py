@@ -61,6 +61,19 @@ def _built(spark: SparkSession, path: str) -> str | None:
     return next((f for f in folders if _complete(spark, f)), None)
 
 
+def latest_release(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete model release in ``path``, if there is one.
+
+    Releases are named by time, and a release is complete once its ``svd_model``
+    table is, which is written last.
+    """
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    folders = sorted((f.getPath().toString() for f in fs.listStatus(hpath) if f.isDirectory()), reverse=True)
+    return next((f for f in folders if _complete(spark, table_path(f, "svd_model"))), None)
+
+
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared ratings of every region (one row per kept visit)."""
     source = table_path(data_dir, "visit_area_info")

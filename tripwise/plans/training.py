@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tripwise.plans import inputs
 from tripwise.plans.serving import recommend_all
 from tripwise.session import job_dir, stored
 from tripwise.sources import store
-from tripwise.sources.tables import read_table
+from tripwise.sources.tables import read_table, table_path
 
 BIAS_ONLY = FactorSettings(0, 0, 0.0, BIAS_ONLY_REG, BIAS_ONLY_REG, BIAS_ONLY_REG)
 
@@ -175,21 +176,25 @@ def _release(stored_rows: DataFrame, candidate: DataFrame, promoted: list[str])
 
 def promote_better_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           settings: FactorSettings = NOTEBOOK_SETTINGS) -> DataFrame:
-    """Fit new regional models and publish each that beats the stored one on the same holdout.
+    """Fit new regional models and publish each that beats the current one on the same holdout.
 
     A release is a new folder in ``out_dir`` with the tables ``svd_users``,
     ``svd_items`` and, written last, ``svd_model``.  It holds the new rows of
-    promoted regions and the stored rows of all others, so a reader of the
-    latest release that has ``svd_model/_SUCCESS`` never sees half a model.
+    promoted regions and the current rows of all others, so a reader of the
+    latest complete release never sees half a model, and jobs can read their
+    model from it.  The current models are those of the latest release in
+    ``out_dir``, or of ``data_dir`` where there is none yet; without ``out_dir``
+    every run publishes to a folder of its own.
     """
-    out_dir = out_dir or job_dir(spark, "promote_better_models", data_dir)
+    out_dir = out_dir or f"{job_dir(spark, 'promote_better_models', data_dir)}/{uuid.uuid4().hex}"
+    current = inputs.latest_release(spark, out_dir) or data_dir
     split = stored(inputs.split(spark, data_dir))
     glob, terms = fit_model(split.where("NOT holdout"), settings)
     candidate = model_tables(glob, terms, settings)
     held = split.where("holdout")
     new, old = (rating_errors(scoring.predict_ratings(held, *tables)).select("region_id", F.col("rmse").alias(name))
-                for tables, name in ((candidate, "candidate_rmse"), (inputs.model(spark, data_dir), "current_rmse")))
-    known = read_table(spark, data_dir, "svd_model").select("region_id", F.lit(True).alias("known"))
+                for tables, name in ((candidate, "candidate_rmse"), (inputs.model(spark, current), "current_rmse")))
+    known = read_table(spark, current, "svd_model").select("region_id", F.lit(True).alias("known"))
     counts = (split.groupBy("region_id").agg(F.count(F.when(F.col("holdout"), 1)).alias("n_holdout"))
               .join(F.broadcast(glob.select("region_id")), "region_id", "left_semi"))
     report = stored(counts.join(old, "region_id", "left").join(new, "region_id", "left")
@@ -205,7 +210,7 @@ def promote_better_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     for name, rows in (("svd_users", users.withColumnRenamed("userID", "user_id")),
                        ("svd_items", items.withColumnRenamed("itemID", "item_id")),
                        ("svd_model", model.withColumn("trained_at", F.lit(now)))):
-        _release(read_table(spark, data_dir, name), rows, promoted).write.parquet(f"{release}/{name}")
+        _release(read_table(spark, current, name), rows, promoted).write.parquet(table_path(release, name))
     return report
 
 

@@ -2,13 +2,13 @@
 
 Every table is Parquet partitioned by ``region_id``.  A job replaces either the
 whole table or the regions it names, including those that no longer have rows,
-and leaves every other region's files untouched.  Spark's commit protocol makes
-each write all-or-nothing, so a rerun after a stop yields the same table.
+and leaves every other region's files untouched.  A write that stops halfway can
+leave old partitions deleted and new ones missing; a rerun writes them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,12 +29,14 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", regions=No
     if regions is None:
         save(df, "static" if whole else "dynamic", path, "region_id")
         return
-    df = df.where(F.col("region_id").isin(list(regions)))
-    save(df, "dynamic", path, "region_id")
-    held = stored_regions(df.sparkSession, path, fmt) & set(regions)
-    if held:
-        for region in held - {r[0] for r in df.select("region_id").distinct().collect()}:
-            save(df.where("false").drop("region_id"), "static", f"{path}/region_id={region}")
+    # The write itself counts each region's rows, so the input is computed once.
+    regions, written = list(regions), Observation()
+    df = df.where(F.col("region_id").isin(regions))
+    save(df.observe(written, F.count("*").alias("all"), *(
+        F.count_if(F.col("region_id") == r).alias(str(i)) for i, r in enumerate(regions))), "dynamic", path, "region_id")
+    empty = {r for i, r in enumerate(regions) if not written.get.get(str(i))}
+    for region in (stored_regions(df.sparkSession, path, fmt) if empty else set()) & empty:
+        save(df.where("false").drop("region_id"), "static", f"{path}/region_id={region}")
 
 
 def read_partitioned(spark: SparkSession, path: str, regions=None, fmt: str = "parquet",
