@@ -168,3 +168,26 @@ def test_many_copies_are_split_and_keep_their_template(spark, monkeypatch):
     found = html_extract.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {i: "text {0} {0}".format(max(0, i - 195)) for i in range(200)}
     assert len(found) == 200
+
+
+def test_clustered_vectors_read_few_lists_and_are_found_in_parts(spark, monkeypatch):
+    rng = np.random.default_rng(21)
+    middle = rng.standard_normal((40, 8)) * 3
+    points = middle[rng.integers(40, size=6_000)] + rng.standard_normal((6_000, 8)) * 0.7
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    index = ann.fit(vectors)
+    homes = index.homes(points)
+    sizes = np.bincount([own[0] for own in homes], minlength=len(index.centroids))
+    held = np.bincount([c for own in homes for c in own], minlength=len(index.centroids))
+    read = [held[lists].sum() for lists in index.probes(points[::50], sizes, 11)]
+    assert sum(len(own) > 1 for own in homes) > 100  # vectors near a boundary are in several lists
+    assert np.mean(read) < 0.4 * held.sum()
+    monkeypatch.setattr(ann, "SHARD", 70)
+    monkeypatch.setattr(ann, "ASKED", 3)
+    found = ann.nearest(vectors, vectors.where("vec_id % 50 = 0")).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for q, own in found.items():
+        away = ((points - points[q]) ** 2).sum(axis=1)
+        away[q] = np.inf
+        hits += len(own & set(away.argsort()[:10].tolist()))
+    assert len(found) == 120 and hits >= 0.9 * 1_200

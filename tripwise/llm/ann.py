@@ -6,7 +6,8 @@ fits in memory, and reads the lists whose centroid is at most ``ratio`` times
 as far as the nearest one.  The ratio is measured on a sample: the smallest one
 that reaches the recall asked for.  Where these lists hold too few vectors,
 further ones are read in order of distance.  Long lists are split into shards of
-bounded size, so a frequent vector never makes one large task.
+bounded size, and the searches that read a list into parts, so neither a frequent
+vector nor a frequent query makes one large task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ LISTS = 4_096  # centroids at most
 COPIES = 4  # lists that hold one vector at most
 CLOSURE = 1.15  # further lists are at most this much farther than the nearest
 SHARD = 4_000  # vectors of a list that one task reads
+ASKED = 20_000  # searches that read them there
 LINKS = 16  # neighbours of a centroid in the graph
 
 
@@ -129,7 +131,7 @@ def fit(vectors: DataFrame, k: int = 10, recall: float = 0.98) -> Index | None:
     if not len(sample):
         return None
     points = np.unique(matrix(sample), axis=0)
-    lists = min(LISTS, max(1, n // 400), max(1, len(points) // 20))
+    lists = min(LISTS, max(1, n // 400), max(1, len(points) // 5))
     centroids = balanced_centroids(points, lists)
     near = distances(centroids, centroids).argsort(axis=1)[:, 1:LINKS + 1]
     ring = (np.arange(lists)[:, None] + 1) % lists  # keeps the graph connected
@@ -183,9 +185,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     shards = postings.groupBy("list").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     held = postings.join(shards, "list").select(
         "list", "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.col("shards")).cast("int").alias("shard"))
-    asked = (queries.select("vec_id", "embedding", F.explode(
-        F.pandas_udf(probes, "array<int>")("embedding")).alias("list")).join(shards, "list")
-        .select("list", "vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")))
+    asked = stored(queries.select("vec_id", "embedding", F.explode(
+        F.pandas_udf(probes, "array<int>")("embedding")).alias("list")))
+    parts = asked.groupBy("list").agg(F.ceil(F.count("*") / ASKED).cast("int").alias("parts"))
+    # Every shard of a list meets every part of its searches.
+    held = held.join(parts, "list").select(
+        "list", "vec_id", "embedding", "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    asked = (asked.join(parts, "list").join(shards, "list")
+             .select("list", "vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+                     F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part")))
 
     def scan(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -204,7 +212,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
                     out.append(pd.DataFrame({"query_id": q, "vec_id": ids[close][best], "score": score[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = (held.groupBy("list", "shard").cogroup(asked.groupBy("list", "shard"))
+    found = (held.groupBy("list", "shard", "part").cogroup(asked.groupBy("list", "shard", "part"))
              .applyInPandas(scan, "query_id bigint, vec_id bigint, score double"))
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = once.selectExpr("query_id", "vec_id", "score",

@@ -59,8 +59,11 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def decode(codes: np.ndarray, dim: int) -> np.ndarray:
     """Unit vectors in the direction of packed codes."""
     turned = rotations(dim)
-    signs = np.unpackbits(codes, axis=1, count=turned.shape[1]) * 2.0 - 1
-    return _unit(signs @ turned.T)
+    out = np.empty((len(codes), dim))
+    for some in _slices(np.arange(len(codes)), turned.shape[1]):
+        signs = np.unpackbits(codes[some], axis=1, count=turned.shape[1]) * 2.0 - 1
+        out[some] = _unit(signs @ turned.T)
+    return out
 
 
 def possible_pairs(directions: np.ndarray, slack: np.ndarray, left: np.ndarray, right: np.ndarray,
