@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.session import stored
+
 PAGES = 32  # different pages of a host that are aligned with each other, at least where it has them
 ROWS = 1_000  # pages of a window that one task takes, about
 HINT = 4  # weight of text inside ``article`` and ``main``
@@ -336,18 +338,20 @@ def main_text(pages: DataFrame, size: int = PAGES) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host("url").alias("host"),
                          F.xxhash64(F.regexp_replace("html", UNSEEN, "")).alias("seen"))
     windows = F.greatest(F.lit(1), F.floor(F.approx_count_distinct("seen") / size))
-    large = (pages.groupBy("host").agg(windows.alias("windows"), F.ceil(F.count("*") / ROWS / windows).alias("parts"))
-             .where("windows > 1 OR parts > 1"))
+    # Once written, the table's size is known, so it is broadcast if small and the pages stay where they are.
+    large = stored(pages.groupBy("host").agg(windows.alias("windows"), F.ceil(F.count("*") / ROWS / windows).alias("parts"))
+                   .where("windows > 1 OR parts > 1"))
     draw = F.xxhash64("page_id", "url")
     dealt = (pages.join(large, "host", "left")
              .withColumn("window", F.pmod(draw, F.coalesce("windows", F.lit(1))))
              .withColumn("part", F.pmod(F.xxhash64(draw), F.coalesce("parts", F.lit(1)))))
-    lent = (dealt.where("parts > 1").groupBy("host", "window", "seen")
-            .agg(F.min_by("html", "page_id").alias("html"), F.first("parts").alias("parts"))
-            .select("host", "window", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "html",
-                    F.lit(True).alias("lent")))
+    rows = dealt.select("page_id", "url", "html", "host", "window", "part", F.lit(False).alias("lent"))
+    if not large.where("parts > 1").isEmpty():
+        copies = (dealt.where("parts > 1").groupBy("host", "window", "seen")
+                  .agg(F.min_by("html", "page_id").alias("html"), F.first("parts").alias("parts")))
+        rows = rows.unionByName(copies.select(
+            "host", "window", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "html",
+            F.lit(True).alias("lent")), allowMissingColumns=True)
     tasks = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (dealt.select("page_id", "url", "html", "host", "window", "part", F.lit(False).alias("lent"))
-            .unionByName(lent, allowMissingColumns=True)
-            .repartition(tasks, "host", "window", "part").sortWithinPartitions("host", "window", "part")
+    return (rows.repartition(tasks, "host", "window", "part").sortWithinPartitions("host", "window", "part")
             .mapInPandas(texts, "page_id bigint, url string, text string"))
