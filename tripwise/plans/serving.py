@@ -11,7 +11,7 @@ from tripwise.operators import requests as req
 from tripwise.operators import scoring
 from tripwise.operators.evaluation import prediction_matrix as prediction_matrix_op
 from tripwise.operators.newcomers import fit_new_travellers
-from tripwise.operators.places import similar_places as similar_places_op
+from tripwise.operators.places import explain_by_liked_places, similar_places as similar_places_op
 from tripwise.operators.splits import rated_rows
 from tripwise.plans import inputs
 from tripwise.session import job_dir, stored
@@ -102,6 +102,14 @@ def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None
         "region_id", "userID", "rank", "itemID", "SIDO", "score")
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recommendation with its reason: the most similar place that the traveller liked."""
+    ratings = inputs.ratings(spark, data_dir)
+    model, users, items = inputs.model(spark, data_dir)
+    recs = recommend_all(ratings, model, users, items)
+    return explain_by_liked_places(recs, rated_rows(ratings), items)
+
+
 def cold_start_top5(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """What each modelled region recommends to a traveller it has never seen."""
     ratings = inputs.ratings(spark, data_dir)
