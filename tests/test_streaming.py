@@ -12,7 +12,7 @@ from tests.compare import rows
 from tripwise.operators.prepare import prepare_ratings
 from tripwise.plans.preparation import visit_problem
 from tripwise.sources.tables import VISIT_SCHEMA, REQUEST_SCHEMA, conform
-from tripwise.streaming import jobs
+from tripwise.streaming import jobs, preparation
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,26 @@ def test_prepare_restart_equals_batch_preparation(spark, landing):
     assert rows(result.toPandas(), cols) == rows(prepare_ratings(df).toPandas(), cols)
 
 
+def test_prepare_rewrites_only_changed_ratings(spark, landing, monkeypatch):
+    """Six batches, the tables written whole at every fourth; the second batch is run again after a stop."""
+    monkeypatch.setattr(preparation, "MERGE_EVERY", 4)
+    df, staged, files = landing[1]["visit_area_info"]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seen, before = [], {}
+    for number, file in enumerate(files):
+        seen.append(f"{staged}/{file}")
+        for _ in range(2 if number == 1 else 1):
+            preparation.update_ratings(spark.read.schema(df.schema).parquet(seen[-1]), number, out)
+        want = {r["row_id"]: tuple(r) for r in prepare_ratings(spark.read.schema(df.schema).parquet(*seen)).collect()}
+        columns = ["row_id", "region_id", "userID", "itemID", "rating", "SIDO"]
+        now = preparation.current_ratings(spark, out).select(*columns).collect()
+        assert len(now) == len(want) and {r["row_id"]: tuple(r) for r in now} == want
+        written = {r[0] for r in spark.read.parquet(f"{out}/ratings/batch={number}").select("row_id").collect()}
+        changed = {row for row in want if before.get(row) != want[row]}
+        assert written == (set(want) if number == 4 else changed)
+        before = want
+
+
 def test_place_counts_restart_equal_batch_counts(spark, landing):
     df, result = _two_runs(landing, "visit_area_info",
                            lambda s, o: jobs.stream_place_visit_counts(spark, s, o))

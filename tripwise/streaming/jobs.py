@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import traveler_id
-from tripwise.operators import prepare as prep
 from tripwise.operators import requests as req
 from tripwise.plans.preparation import visit_problem
-from tripwise.sources import store
 from tripwise.sources.tables import PREPARE_COLUMNS, REQUEST_SCHEMA, VISIT_SCHEMA, conform
+from tripwise.streaming.preparation import current_ratings, update_ratings
 
 INGEST_COLUMNS = ("row_id", "region_id", "TRAVEL_ID", "VISIT_AREA_NM", "VISIT_START_YMD",
                   "LOTNO_ADDR", "VISIT_AREA_TYPE_CD", "DGSTFN", "REVISIT_INTENTION",
@@ -163,34 +162,15 @@ def stream_answer_requests(spark: SparkSession, source_dir: str, ratings: DataFr
 
 
 def stream_prepare_ratings(spark: SparkSession, source_dir: str, out_dir: str,
-                           file_glob: str | None = None) -> DataFrame:
+                           file_glob: str | None = None, files_per_trigger: int = 1_000) -> DataFrame:
     """Keep the ratings table current as visit rows stream in.
 
     Name support and modal names depend on every row of a region.  Each
-    micro-batch is therefore only staged under its batch id; once all files
-    present are staged, the regions with new rows are prepared once and their
-    partitions replaced.  ``prepared`` records the last batch in each region's
-    ratings, so a run that stopped in between is made up for by the next one.
+    micro-batch adds its rows to stored counts and rewrites only the earlier
+    ratings that they change; see ``preparation``.
     """
-    visits = stream_table(spark, source_dir, VISIT_SCHEMA, file_glob).select(*PREPARE_COLUMNS)
-    staged_dir = f"{out_dir}/staged"
-    ratings_dir = f"{out_dir}/ratings"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(staged_dir, batch_id))
-
-    _run(visits.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/staged")
+    visits = stream_table(spark, source_dir, VISIT_SCHEMA, file_glob, files_per_trigger).select(*PREPARE_COLUMNS)
+    _run(visits.writeStream.foreachBatch(lambda batch, batch_id: update_ratings(batch, batch_id, f"{out_dir}/prepared_log"))
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/prepared_log")
          .trigger(availableNow=True).start())
-    staged = spark.read.parquet(staged_dir)
-    latest = {r["region_id"]: r["batch"] for r in staged.groupBy("region_id").agg(F.max("batch").alias("batch")).collect()}
-    prepared = {}
-    if store.stored_regions(spark, f"{out_dir}/prepared"):
-        prepared = {r["region_id"]: r["batch"] for r in spark.read.parquet(f"{out_dir}/prepared").collect()}
-    behind = [region for region, batch in latest.items() if batch > prepared.get(region, -1)]
-    if behind:
-        rows = staged.drop("batch").where(F.col("region_id").isin(behind))
-        store.write_ratings(prep.prepare_ratings(rows), ratings_dir, behind)
-        done = spark.createDataFrame([(r, int(latest[r])) for r in behind], "region_id string, batch bigint")
-        store.write_partitioned(done, f"{out_dir}/prepared", regions=behind)
-    return store.read_ratings(spark, ratings_dir)
+    return current_ratings(spark, f"{out_dir}/prepared_log")
