@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators import catalog as cat
 from tripwise.operators import scoring
+from tripwise.operators.backtest import backtest
 from tripwise.operators.evaluation import rating_errors
 from tripwise.operators.model import (BIAS_ONLY_REG, NOTEBOOK_SETTINGS, FactorSettings,
                                       fit_biases, fit_factor_model as fit_model, model_tables,
@@ -21,7 +22,7 @@ from tripwise.plans import inputs
 from tripwise.plans.serving import recommend_all
 from tripwise.session import job_dir, stored
 from tripwise.sources import store
-from tripwise.sources.tables import read_table, table_path
+from tripwise.sources.tables import read_table, read_visits, table_path
 
 BIAS_ONLY = FactorSettings(0, 0, 0.0, BIAS_ONLY_REG, BIAS_ONLY_REG, BIAS_ONLY_REG)
 
@@ -83,6 +84,17 @@ def cross_validate(spark: SparkSession, data_dir: str,
     return folds.select("region_id", "fold", "n_test", "rmse", "mae")
 
 
+def backtest_by_quarter(spark: SparkSession, data_dir: str,
+                        settings: FactorSettings = NOTEBOOK_SETTINGS) -> DataFrame:
+    """Errors in each quarter of models trained on the visits before it, refitted and not."""
+    day = F.col("VISIT_START_YMD")
+    quarters = read_visits(spark, data_dir, ("row_id", "VISIT_START_YMD")).select(
+        "row_id", (F.year(day) * 4 + F.quarter(day) - 1).alias("fold"))
+    tested = backtest(rated_rows(inputs.ratings(spark, data_dir)).join(quarters, "row_id"), settings)
+    first_day = F.make_date(F.floor(F.col("fold") / 4).cast("int"), F.col("fold") % 4 * 3 + 1, F.lit(1))
+    return tested.select("region_id", first_day.alias("quarter"), *tested.columns[2:])
+
+
 def _grid(spark: SparkSession, rated: DataFrame, grid, k: int) -> DataFrame:
     rated = assign_folds(rated, ks=(k,))
     result = grid_search(rated, grid, f"fold_{k}", k)
