@@ -145,7 +145,7 @@ def round_half_up(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _score_block(k: int):
+def _score_block(k: int, reach: float | None = None):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         step = max(1, CELLS // max(1, len(items)))
         return pd.concat([score_some(users.iloc[at:at + step], items) for at in range(0, max(1, len(users)), step)])
@@ -187,6 +187,8 @@ def _score_block(k: int):
             cols_seen = [position[s] for s in seen if s in position]
             if cols_seen:
                 key[row, cols_seen] = -np.inf
+        if reach is not None:  # squared distance of two vectors of length 1
+            key[2 - 2 * matrix(users["start"]) @ matrix(items["_item_point"]).T > reach ** 2] = -np.inf
         # Columns are in itemID order, so a stable sort on the rounded score
         # breaks ties by itemID ascending.
         kk = min(k, key.shape[1])
@@ -204,17 +206,23 @@ def _score_block(k: int):
     return score
 
 
-def _local_top(users: DataFrame, items: DataFrame, blocks: Column, k: int) -> DataFrame:
-    """Each user's best ``k`` places of every place block that the user's rows name in ``_ib``."""
+def local_top(users: DataFrame, items: DataFrame, blocks: Column, k: int, reach: float | None = None) -> DataFrame:
+    """Each user's best ``k`` places of every place block that the user's rows name in ``_ib``.
+
+    ``blocks`` is the number of user blocks that a place meets.  With ``reach``, only places
+    whose ``point`` is at most that far from the user's ``start`` count; both are
+    vectors of length 1.
+    """
+    own, other = ([], []) if reach is None else (["start"], [F.col("point").alias("_item_point")])
     # Both sides may descend from the same scans (ratings, model terms);
     # fresh names keep the columns of the two cogroup sides apart.
     items = items.withColumn("_ub_i", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         F.col("region_id").alias("_region"), "_ub_i", F.col("_ib").alias("_ib_i"), F.col("itemID").alias("_item"),
         F.col("bias").alias("_item_bias"), F.col("factors").alias("_item_factors"), F.col("mu").alias("_mu"),
-        F.col("rating_min").alias("_lo"), F.col("rating_max").alias("_hi"))
-    return (users.select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen")
+        F.col("rating_min").alias("_lo"), F.col("rating_max").alias("_hi"), *other)
+    return (users.select("region_id", "_ub", "_ib", "userID", "bias", "factors", "seen", *own)
             .groupBy("region_id", "_ub", "_ib").cogroup(items.groupBy("_region", "_ub_i", "_ib_i"))
-            .applyInPandas(_score_block(k), "region_id string, userID string, itemID string, score double"))
+            .applyInPandas(_score_block(k, reach), "region_id string, userID string, itemID string, score double"))
 
 
 def open_blocks(users: DataFrame, items: DataFrame, found: DataFrame, k: int) -> DataFrame:
@@ -262,7 +270,7 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
     u = u.withColumn("_ub", F.pmod(F.xxhash64("userID"), blocks).cast("int"))
     largest = i.groupBy("region_id").count().agg(F.max("count")).first()[0] or 0
     if largest <= item_block:
-        local = _local_top(u.withColumn("_ib", F.lit(0)), i.withColumn("_ib", F.lit(0)), blocks, k)
+        local = local_top(u.withColumn("_ib", F.lit(0)), i.withColumn("_ib", F.lit(0)), blocks, k)
     else:
         length = F.sqrt(dot("factors", "factors"))
         usual = u.agg(F.avg(length)).first()[0] or 0.0
@@ -273,9 +281,9 @@ def top_k_unseen(targets: DataFrame, catalog: DataFrame, model: DataFrame,
                       .join(i.select("region_id", "itemID", "_ib"), ["region_id", "itemID"])
                       .groupBy("region_id", "userID", "_ib").agg(F.collect_list("itemID").alias("seen")))
         u, keys = u.drop("seen"), ["region_id", "userID", "_ib"]
-        first = stored(_local_top(u.withColumn("_ib", F.lit(0)).join(seen, keys, "left"), i, blocks, k))
+        first = stored(local_top(u.withColumn("_ib", F.lit(0)).join(seen, keys, "left"), i, blocks, k))
         more = u.join(open_blocks(u, i, first, k), ["region_id", "userID"]).join(seen, keys, "left")
-        local = first.unionByName(_local_top(more, i.where("_ib > 0"), blocks, k))
+        local = first.unionByName(local_top(more, i.where("_ib > 0"), blocks, k))
     ranked = top_k(local, ["region_id", "userID"],
                    [F.desc(round6("score")), F.asc("itemID")], k)
     return ranked.select("region_id", "userID", "rank", "itemID", "score")

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tripwise.functions import clip_rating, round6
 from tripwise.operators import catalog as cat
 from tripwise.operators import requests as req
-from tripwise.operators import scoring
+from tripwise.operators import scoring, trips
 from tripwise.operators.evaluation import prediction_matrix as prediction_matrix_op
+from tripwise.operators.geography import median_positions
 from tripwise.operators.newcomers import fit_new_travellers
 from tripwise.operators.places import explain_by_liked_places, similar_places as similar_places_op
 from tripwise.operators.splits import rated_rows
 from tripwise.plans import inputs
 from tripwise.session import job_dir, stored
 from tripwise.sources import store
+from tripwise.sources.tables import read_visits
 
 # Province the narrowed ranking keeps candidates in.
 PROVINCE = "경기"
@@ -138,6 +140,13 @@ def similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_places_op(inputs.model(spark, data_dir)[2])
 
 
+def plan_day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day trip for every traveller: their best unvisited place and up to four good ones nearby."""
+    ratings = inputs.ratings(spark, data_dir)
+    positions = median_positions(ratings.join(read_visits(spark, data_dir, ("row_id", "X_COORD", "Y_COORD")), "row_id"))
+    return trips.plan_day_trips(cat.user_seen_lists(ratings), positions, *inputs.model(spark, data_dir))
+
+
 def _resolved(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
     model, _, _ = inputs.model(spark, data_dir)
     return req.resolve_requests(inputs.requests(spark, data_dir), model,
