@@ -35,7 +35,8 @@ from tripwise.session import ensure_checkpoint_dir, stored
 USER_BLOCK = 1_024  # users per scoring block, at least
 MOST_USERS = 100_000  # and at most
 ITEM_BLOCK = 4_096  # places per scoring block
-CELLS = 1 << 22  # scores that a task computes at once
+CELLS = 1 << 18  # scores that a task computes at once; they fit the processor's cache
+GROUP = 32  # scores of which only the highest is compared at first
 
 
 def model_scale(model: DataFrame) -> DataFrame:
@@ -145,63 +146,84 @@ def round_half_up(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
+    """Lists as rows of a matrix of at least ``width`` columns, filled up with zeros; a null is a row of zeros."""
+    known = [(row, v) for row, v in enumerate(vectors) if v is not None]
+    sizes = {len(v) for _, v in known}
+    out = np.zeros((len(vectors), max(sizes | {width})), dtype=np.float64)
+    for size in sizes:
+        rows, same = zip(*((row, v) for row, v in known if len(v) == size))
+        out[list(rows), :size] = np.stack(same)
+    return out
+
+
+def best_columns(scores: np.ndarray, k: int, low: float, high: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and clipped scores of each row's ``k`` highest scores, best first.
+
+    Scores count clipped to the scale and rounded to 6 decimals, and ties go to the first
+    column; -inf never counts.  The k-th highest of the maxima of groups of columns is a
+    lower limit for the k-th best score, so only the few groups that reach it are looked into.
+    """
+    count, width = scores.shape
+    size = max(1, min(GROUP, width // k))
+    if width % size:
+        scores = np.pad(scores, ((0, 0), (0, -width % size)), constant_values=-np.inf)
+    scores = scores.reshape(count, -1, size)
+    top = scores.max(axis=2)
+    if np.isnan(top).any():  # a model may hold numbers that are none
+        scores = np.where(np.isnan(scores), -np.inf, scores)
+        top = scores.max(axis=2)
+    top = np.where(top > -np.inf, np.clip(top, low, high), -np.inf)
+    groups = top.shape[1]
+    limit = np.partition(top, groups - k, axis=1)[:, groups - k] if groups >= k else np.full(count, -np.inf)
+    # Nothing is better than the first k scores at the end of the scale.
+    ended = top >= high
+    rows, group = np.nonzero((top >= limit[:, None] - 2e-6) & (top > -np.inf) & (np.cumsum(ended, axis=1) - ended < k))
+    found = scores[rows, group]
+    at, inside = np.nonzero((found > -np.inf) & (np.maximum(found, low) >= limit[rows, None] - 2e-6))
+    found = np.clip(found[at, inside], low, high)
+    rows, columns = rows[at], group[at] * size + inside
+    order = np.lexsort((-round_half_up(found), rows))  # stable, so columns stay in order
+    rows = rows[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, np.arange(count))[rows] < k
+    return rows[first], columns[order][first], found[order][first]
+
+
 def _score_block(k: int, reach: float | None = None):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        step = max(1, CELLS // max(1, len(items)))
-        return pd.concat([score_some(users.iloc[at:at + step], items) for at in range(0, max(1, len(users)), step)])
-
-    def score_some(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        cols = ["region_id", "userID", "itemID", "score"]
         if users.empty or items.empty:
             return pd.DataFrame({c: pd.Series(dtype="object" if c != "score" else "float64")
-                                 for c in cols})
-        items = items.sort_values("_item", kind="stable").reset_index(drop=True)
+                                 for c in ("region_id", "userID", "itemID", "score")})
+        # Columns are in itemID order, which breaks ties.
+        items = items.sort_values("_item", kind="stable")
         item_ids = items["_item"].to_numpy(dtype=object)
-        mu = float(items["_mu"].iloc[0])
-        lo = float(items["_lo"].iloc[0])
-        hi = float(items["_hi"].iloc[0])
-
-        def matrix(series: pd.Series) -> np.ndarray:
-            dims = [len(v) for v in series if v is not None]
-            d = max(dims) if dims else 0
-            out = np.zeros((len(series), d), dtype=np.float64)
-            for row, v in enumerate(series):
-                if v is not None and len(v):
-                    out[row, :len(v)] = np.asarray(v, dtype=np.float64)
-            return out
-
-        p = matrix(users["factors"])
-        q = matrix(items["_item_factors"])
-        d = max(p.shape[1], q.shape[1])
-        p = np.pad(p, ((0, 0), (0, d - p.shape[1])))
-        q = np.pad(q, ((0, 0), (0, d - q.shape[1])))
+        position = {item: j for j, item in enumerate(item_ids)}
+        mu, lo, hi = (float(items[name].iloc[0]) for name in ("_mu", "_lo", "_hi"))
         bu = users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
         bi = items["_item_bias"].fillna(0.0).to_numpy(dtype=np.float64)
-        est = mu + bu[:, None] + bi[None, :] + p @ q.T
-        est = np.clip(est, lo, hi)
-        key = round_half_up(est)
-        position = {item: j for j, item in enumerate(item_ids)}
-        for row, seen in enumerate(users["seen"]):
-            if seen is None:
-                continue
-            cols_seen = [position[s] for s in seen if s in position]
-            if cols_seen:
-                key[row, cols_seen] = -np.inf
-        if reach is not None:  # squared distance of two vectors of length 1
-            key[2 - 2 * matrix(users["start"]) @ matrix(items["_item_point"]).T > reach ** 2] = -np.inf
-        # Columns are in itemID order, so a stable sort on the rounded score
-        # breaks ties by itemID ascending.
-        kk = min(k, key.shape[1])
-        order = np.argsort(-key, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(key.shape[0]), kk)
-        cols_ = order.reshape(-1)
-        keep = np.isfinite(key[rows, cols_])
-        rows, cols_ = rows[keep], cols_[keep]
+        q = _matrix(items["_item_factors"])
+        points = None if reach is None else _matrix(items["_item_point"])
+        found = []
+        step = max(1, CELLS // len(items))
+        for at in range(0, len(users), step):
+            some = users.iloc[at:at + step]
+            est = mu + bu[at:at + step, None] + bi[None, :]
+            # Factors that no place has add nothing.
+            est += _matrix(some["factors"], q.shape[1])[:, :q.shape[1]] @ q.T
+            visited = [(row, position[place]) for row, seen in enumerate(some["seen"]) if seen is not None
+                       for place in seen if place in position]
+            if visited:
+                est[tuple(np.transpose(visited))] = -np.inf
+            if reach is not None:  # squared distance of two vectors of length 1
+                est[2 - 2 * _matrix(some["start"]) @ points.T > reach ** 2] = -np.inf
+            rows, columns, best = best_columns(est, k, lo, hi)
+            found.append((rows + at, columns, best))
+        rows, columns, scores = map(np.concatenate, zip(*found))
         return pd.DataFrame({
             "region_id": users["region_id"].to_numpy(dtype=object)[rows],
             "userID": users["userID"].to_numpy(dtype=object)[rows],
-            "itemID": item_ids[cols_],
-            "score": est[rows, cols_],
+            "itemID": item_ids[columns],
+            "score": scores,
         })
     return score
 
