@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators.prepare import prepare_ratings
 from tripwise.operators.splits import holdout_split
-from tripwise.session import job_dir
+from tripwise.session import job_dir, unsorted_writes
 from tripwise.sources import store
 from tripwise.sources.tables import read_model, read_requests, read_visits, table_path
 
@@ -84,9 +84,10 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         # there; jobs that start together never touch each other's files.
         # Static mode: dynamic partition overwrite writes no marker.
         target = f"{entry}/{uuid.uuid4().hex}"
-        (prepare_ratings(read_visits(spark, data_dir)).write
-         .option("partitionOverwriteMode", "static")
-         .partitionBy("region_id").parquet(target))
+        with unsorted_writes(spark):
+            (prepare_ratings(read_visits(spark, data_dir)).write
+             .option("partitionOverwriteMode", "static")
+             .partitionBy("region_id").parquet(target))
     return store.read_ratings(spark, target)
 
 

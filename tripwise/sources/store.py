@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.session import unsorted_writes
 from tripwise.sources.tables import RATINGS_SCHEMA, conform
 
 
@@ -23,8 +24,9 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", regions=No
     replaced, or with ``whole`` the whole table.
     """
     def save(rows: DataFrame, mode: str, to: str, *by: str) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .options(**options).partitionBy(*by).format(fmt).save(to))
+        with unsorted_writes(rows.sparkSession):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+             .options(**options).partitionBy(*by).format(fmt).save(to))
 
     if regions is None:
         save(df, "static" if whole else "dynamic", path, "region_id")
