@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripwise.functions import traveler_id
 from tripwise.operators import requests as req
 from tripwise.plans.preparation import visit_problem
+from tripwise.session import unsorted_writes
 from tripwise.sources.tables import PREPARE_COLUMNS, REQUEST_SCHEMA, VISIT_SCHEMA, conform
 from tripwise.streaming.preparation import current_ratings, update_ratings
 
@@ -47,14 +48,15 @@ def ingest_stream(visits: DataFrame, out_dir: str) -> None:
     output exactly-once across restarts from ``<out_dir>/_checkpoints``.
     """
     tagged = visits.withColumn("problem", visit_problem())
-    valid = (tagged.where(F.col("problem").isNull()).drop("problem")
-             .writeStream.format("parquet").partitionBy("region_id")
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/visits")
-             .trigger(availableNow=True).start(f"{out_dir}/visits"))
-    quarantine = (tagged.where(F.col("problem").isNotNull())
-                  .writeStream.format("parquet").partitionBy("region_id")
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-                  .trigger(availableNow=True).start(f"{out_dir}/quarantine"))
+    with unsorted_writes(visits.sparkSession):  # each query keeps the settings it started with
+        valid = (tagged.where(F.col("problem").isNull()).drop("problem")
+                 .writeStream.format("parquet").partitionBy("region_id")
+                 .option("checkpointLocation", f"{out_dir}/_checkpoints/visits")
+                 .trigger(availableNow=True).start(f"{out_dir}/visits"))
+        quarantine = (tagged.where(F.col("problem").isNotNull())
+                      .writeStream.format("parquet").partitionBy("region_id")
+                      .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
+                      .trigger(availableNow=True).start(f"{out_dir}/quarantine"))
     _run(valid)
     _run(quarantine)
 
