@@ -5,9 +5,9 @@ names are reconciled, so a spelling seen once is dropped rather than merged.
 
 Skew: one theme park holds about a tenth of all visits.  Counting is done
 with ``groupBy`` (partial aggregation before the shuffle), never with a
-window over the name, and the counts are joined back; adaptive execution
-broadcasts the count table when it is small and splits the hot partition
-when it is not.
+window over the name, and the counts are joined back as a hash table.  The
+visits stream past it unsorted, so a task's memory depends on the distinct names
+and not on the visits; adaptive execution splits the hot partition.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def filter_min_support(visits: DataFrame, key: str = "VISIT_AREA_NM",
     Adds ``name_rows``.
     """
     support = name_support(visits, key).where(F.col("name_rows") >= min_rows)
-    return visits.join(support, ["region_id", key], "inner")
+    return visits.join(support.hint("shuffle_hash"), ["region_id", key], "inner")
 
 
 def address_name_counts(supported: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def canonicalize_names(supported: DataFrame, modal: DataFrame | None = None) ->
     """
     modal = modal if modal is not None else modal_name_per_address(supported)
     m = modal.select("region_id", "LOTNO_ADDR", F.col("itemID").alias("_modal"))
-    return (supported.join(m, ["region_id", "LOTNO_ADDR"], "left")
+    return (supported.join(m.hint("shuffle_hash"), ["region_id", "LOTNO_ADDR"], "left")
             .withColumn("itemID", F.coalesce(F.col("_modal"), F.col("VISIT_AREA_NM")))
             .withColumn("renamed", F.col("_modal").isNotNull()
                         & (F.col("_modal") != F.col("VISIT_AREA_NM")))
@@ -114,7 +114,7 @@ def prepare_ratings(visits: DataFrame, min_rows: int = 2) -> DataFrame:
                         .join(support.select("region_id", "VISIT_AREA_NM"),
                               ["region_id", "VISIT_AREA_NM"], "left_semi"))
     modal = modal_from_counts(supported_counts)
-    supported = typed.join(support, ["region_id", "VISIT_AREA_NM"], "inner")
+    supported = typed.join(support.hint("shuffle_hash"), ["region_id", "VISIT_AREA_NM"], "inner")
     return to_ratings(canonicalize_names(supported, modal))
 
 
