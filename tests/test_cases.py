@@ -6,7 +6,7 @@ import pytest
 from tripwise.functions import province, traveler_id
 from tripwise.operators import evaluation as ev
 from tripwise.operators import requests as req
-from tripwise.operators.prepare import prepare_ratings
+from tripwise.operators.prepare import canonicalize_names, filter_min_support, prepare_ratings
 from tripwise.operators.scoring import top_k_unseen
 from tripwise.plans.serving import narrow_to_majority
 
@@ -161,3 +161,12 @@ def test_unseen_pairs_small_blocks_equal_brute_force(spark):
         seen = {(r[2], r[3]) for r in rows if r[1] == region}
         want |= {(region, u, i) for u, i in itertools.product(users, items) if (u, i) not in seen}
     assert got == want
+
+
+def test_visits_are_not_sorted_to_be_joined(spark):
+    visits = spark.createDataFrame([], "row_id long, region_id string, TRAVEL_ID string, VISIT_AREA_NM string, LOTNO_ADDR string, "
+                                       "VISIT_AREA_TYPE_CD int, DGSTFN double, REVISIT_INTENTION double, RCMDTN_INTENTION double")
+    for rows in (prepare_ratings(visits), canonicalize_names(filter_min_support(visits))):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and ("Inner" in line or "LeftOuter" in line)]
+        assert len(joins) >= 2 and all("ShuffledHashJoin" in line for line in joins)
