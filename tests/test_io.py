@@ -4,6 +4,8 @@ import os
 import tempfile
 import unicodedata
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from tripwise.sources import store
 
 
@@ -144,3 +146,15 @@ def test_csv_records_with_line_breaks_across_file_blocks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [r["row_no"] for r in read] == list(range(1, len(rows) + 1))
     assert [[r["text"] or "", r["id"]] for r in read] == rows
+
+
+def test_regions_are_written_without_sorting(spark, monkeypatch):
+    from tripwise.session import OPEN_FILES
+
+    key, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **b: (seen.append(spark.conf.get(key)), save(self, *a, **b)))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ratings"
+    store.write_ratings(_ratings(spark, [(1, "E", "a", "x", 4.0, None), (2, "F", "a", "x", 4.0, None)]), out, whole=True)
+    assert seen == [str(OPEN_FILES)] and spark.conf.get(key) == before
+    assert store.read_ratings(spark, out).count() == 2
