@@ -63,3 +63,18 @@ def test_more_users_mean_larger_blocks_not_more_copies(spark, monkeypatch):
         places = spark.range(7).selectExpr("'E' AS region_id", "string(id) AS itemID")
         copies.append(scoring.assign_blocks(users, places, "userID", "itemID")[1].count() / 7)
     assert copies[1] <= 1.1 * copies[0]
+
+
+def test_best_columns_equal_a_full_sort():
+    rng = np.random.default_rng(3)
+    for _ in range(500):
+        count, width, k = rng.integers(1, 6), rng.integers(1, 300), rng.integers(1, 8)
+        # Many scores are equal, beyond the scale or left out.
+        scores = rng.normal(3, rng.choice([1e-5, 1, 3]), (count, width)).round(rng.choice([2, 6, 7, 9]))
+        scores[rng.random((count, width)) < rng.choice([0, 0.3, 0.95, 1])] = -np.inf
+        open_ = scores > -np.inf
+        clipped = np.clip(scores, 1, 5)
+        key = np.where(open_, scoring.round_half_up(clipped), -np.inf)
+        order = np.argsort(-key, axis=1, kind="stable")[:, :k]
+        want = [(row, column, clipped[row, column]) for row in range(count) for column in order[row] if open_[row, column]]
+        assert list(zip(*scoring.best_columns(scores, k, 1.0, 5.0))) == want
