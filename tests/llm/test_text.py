@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -254,6 +255,13 @@ def test_token_store_round_trip(spark, tmp_path, monkeypatch):
     assert token_store.read_tokens(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_words_are_encoded_once_for_all_texts():
+    asked = []
+    found = token_store.encode_words(pa.array(["a b a", None, "b\nc a", ""]), lambda w: asked.append(w) or w.upper().encode())
+    assert found.to_pylist() == [b"ABA", b"", b"BCA", b""]
+    assert sorted(asked) == ["", "a", "b", "c"]
+
+
 def test_blocks_decode_from_every_checkpoint():
     ids = np.random.default_rng(4).zipf(1.3, 600_000).clip(max=40_000).astype(np.uint32)
     coder = token_store.Coder(token_store.scale(np.bincount(ids)))

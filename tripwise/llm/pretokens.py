@@ -42,15 +42,16 @@ def split_words(text: str) -> list[str]:
 
 
 def piece_encoder(tokenizer: Tokenizer, kind: str) -> Callable[[str], bytes]:
-    """Ids of a word piece by the model of a byte-level tokenizer, as integers of numpy type ``kind``.
+    """Ids of a word piece by the model of a byte-level tokenizer, as integers of the little-endian numpy type ``kind``.
 
     This leaves out what the tokenizer does to whole texts: normalizing and splitting.
     """
-    model = tokenizer.model
+    model, width = tokenizer.model, np.dtype(kind).itemsize
 
     def encode(piece: str) -> bytes:
-        letters = "".join(map(_LETTER_OF.__getitem__, piece.encode()))
-        return np.array([t.id for t in model.tokenize(letters)], kind).tobytes()
+        plain = piece.isascii() and piece.isalpha()  # such letters stand for themselves
+        letters = piece if plain else "".join(map(_LETTER_OF.__getitem__, piece.encode()))
+        return b"".join([t.id.to_bytes(width, "little") for t in model.tokenize(letters)])
 
     return encode
 

@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -114,18 +117,28 @@ PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACE
 
 
 @lru_cache(maxsize=4)
-def _word_ids(path: str, width: int) -> Memo:
-    """Ids by word.  A Latin word is put together from its pieces, which are far fewer than the words."""
+def _word_encoder(path: str, width: int) -> Callable[[str], bytes]:
+    """Gives the ids of a word.  A Latin word is put together from its pieces, which are far fewer than the words."""
     tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    pieces = Memo(piece_encoder(tokenizer, f"<u{width}"), limit=500_000)
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+    pieces = Memo(piece_encoder(tokenizer, f"<u{width}"))
 
     def encode(word: str) -> bytes:
-        if is_latin(word) and not any(name in word for name in special):
+        if is_latin(word) and not special.search(word):
+            if word.isascii() and word.isalpha():
+                return pieces[word.lower()]
             return b"".join(map(pieces.__getitem__, PIECES.findall(word.lower())))
         return np.array(tokenizer.encode(word, add_special_tokens=False).ids, f"<u{width}").tobytes()
 
-    return Memo(encode, limit=500_000)
+    return encode
+
+
+def encode_words(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    """What ``encode`` makes of each text's words, joined.  Each different word is encoded once for all texts."""
+    words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    different = words.flatten().dictionary_encode()
+    found = pa.array(map(encode, different.dictionary.to_pylist()), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, found.take(different.indices)), b"")
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END, width: int = 2) -> DataFrame:
@@ -137,12 +150,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int = END, width: int = 2) ->
     """
     mark = np.array([end], f"<u{width}").tobytes()
 
-    def ids(texts: pd.Series) -> pd.Series:
-        memo = _word_ids(tokenizer, width)
-        return pd.Series([b"".join(map(memo.__getitem__, (t or "").replace("\n", " ").split(" "))) + mark
-                          for t in texts])
+    def ids(texts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(encode_words(texts, _word_encoder(tokenizer, width)), mark, b"")
 
-    return docs.select("doc_id", F.pandas_udf(ids, "binary")("text").alias("ids"))
+    return docs.select("doc_id", F.arrow_udf(ids, "binary")("text").alias("ids"))
 
 
 def write_tokens(tokens: DataFrame, path: str, width: int = 2) -> None:
